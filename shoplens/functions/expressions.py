@@ -85,7 +85,7 @@ def parse_date_rules(c: Column | str, rules=CUSTOMER_DATE_RULES) -> Column:
     text = F.trim(_col(c))
     out = None
     for selects, accepts, fmt in rules:
-        parsed = F.when(text.rlike(accepts), F.try_to_date(text, F.lit(fmt)))
+        parsed = F.when(text.rlike(accepts), F.try_to_date(text, fmt))
         out = F.when(text.rlike(selects), parsed) if out is None else out.when(
             text.rlike(selects), parsed)
     return out
