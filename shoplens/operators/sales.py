@@ -219,20 +219,21 @@ def product_cost_bands(products: DataFrame, edges: tuple[int, int, int] = (100,
             .orderBy(F.desc("total_products")))
 
 
-def customer_spending(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lifetime spend, first and last order and month span per customer key.
+def customer_totals(sales: DataFrame) -> DataFrame:
+    """Per fact customer key: sum of sales, first and last order date."""
+    return (sales.groupBy("customer_key")
+            .agg(F.sum("sales_amount").alias("s"),
+                 F.min("order_date").alias("first_order"),
+                 F.max("order_date").alias("last_order")))
 
-    Grouped by the *dimension's* key: orphan facts form one NULL group, a
-    key repeated in the dimension repeats its facts, customers without
-    sales do not appear. Facts are aggregated per customer first; each
-    dimension row then contributes one copy of its customer's totals.
+
+def customer_spending_from_totals(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """:func:`customer_spending` from per-key totals (``customer_totals``).
+
+    Totals may hold several rows per key (partial results); they are summed.
     """
-    per_key = (sales.groupBy("customer_key")
-               .agg(F.sum("sales_amount").alias("s"),
-                    F.min("order_date").alias("first_order"),
-                    F.max("order_date").alias("last_order")))
     dim = customers.select(F.col("customer_key").alias("dim_key"))
-    joined = per_key.join(dim, per_key["customer_key"] == dim["dim_key"], "left")
+    joined = totals.join(dim, totals["customer_key"] == dim["dim_key"], "left")
     out = (joined.groupBy(F.col("dim_key").alias("customer_key"))
            .agg(F.sum("s").cast("long").alias("total_spend"),
                 F.min("first_order").alias("first_order"),
@@ -240,6 +241,17 @@ def customer_spending(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return out.withColumn("life_span_month", month_boundaries("first_order", "last_order"))
 
 
+def customer_spending(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lifetime spend, first and last order and month span per customer key.
+
+    Grouped by the *dimension's* key: orphan facts form one NULL group, a
+    key repeated in the dimension repeats its facts, customers without
+    sales do not appear. Facts are aggregated per customer first; each
+    dimension row then contributes one copy of its customer's totals.
+    """
+    return customer_spending_from_totals(customer_totals(sales), customers)
+
+
 def segment_of(spending: DataFrame, min_months: int = 12, vip_spend: int = 5000) -> Column:
     """``VIP``/``Regular``/``New`` for a customer_spending row; NULLs are ``New``."""
     span, spend = spending["life_span_month"], spending["total_spend"]
