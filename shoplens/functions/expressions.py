@@ -60,16 +60,16 @@ def capitalize_first(c: Column | str) -> Column:
 # four digits; months and days may lack their leading zero.
 # Customer extract: a slash means year/month/day, dd-dd-dddd is day first.
 CUSTOMER_DATE_RULES = (
-    (r"^[^/]*/.*$", r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (r"^\d{2}-\d{2}-\d{4}$", r"^\d{2}-\d{2}-\d{4}$", "d-M-yyyy"),
-    (r"^.*$", r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    (r"(?s)\A.*/.*\z", r"\A\d{4}/\d{1,2}/\d{1,2}\z", "yyyy/M/d"),
+    (r"\A\d{2}-\d{2}-\d{4}\z", r"\A\d{2}-\d{2}-\d{4}\z", "d-M-yyyy"),
+    (r"(?s)\A.*\z", r"\A\d{4}-\d{1,2}-\d{1,2}\z", "yyyy-M-d"),
 )
 # Transaction feed: dd-dd-dddd is month first, then a dash means
 # year-month-day and a slash year/month/day.
 TRANSACTION_DATE_RULES = (
-    (r"^\d{2}-\d{2}-\d{4}$", r"^\d{2}-\d{2}-\d{4}$", "M-d-yyyy"),
-    (r"^.*-.*$", r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    (r"^.*/.*$", r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
+    (r"\A\d{2}-\d{2}-\d{4}\z", r"\A\d{2}-\d{2}-\d{4}\z", "M-d-yyyy"),
+    (r"(?s)\A.*-.*\z", r"\A\d{4}-\d{1,2}-\d{1,2}\z", "yyyy-M-d"),
+    (r"(?s)\A.*/.*\z", r"\A\d{4}/\d{1,2}/\d{1,2}\z", "yyyy/M/d"),
 )
 
 
@@ -110,7 +110,7 @@ def percent_text(part: Column | str, whole: Column | str) -> Column:
 
 # A number as pandas would read it: optional sign, digits with an optional
 # point or a point and digits, optional exponent, optional outer white space.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def number_or_zero(c: Column | str, fill: float = 0.0) -> Column:
@@ -118,7 +118,8 @@ def number_or_zero(c: Column | str, fill: float = 0.0) -> Column:
     ``1d``, ``inf``) becomes ``fill``."""
     c = _col(c)
     return F.coalesce(
-        F.when(c.rlike(NUMBER_PATTERN), F.trim(c, F.lit(" \t\r\n")).try_cast("double")),
+        F.when(c.rlike(NUMBER_PATTERN),
+               F.regexp_replace(c, r"\A\s+|\s+\z", "").try_cast("double")),
         F.lit(float(fill)))
 
 

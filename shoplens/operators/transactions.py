@@ -1,8 +1,8 @@
 """Per-customer window analyses over cleaned transactions.
 
 Within a customer, rows are ordered by transaction date with NULL dates
-first, then by transaction id. The id is a tie-break the reports add so
-that same-day rows have one defined order.
+first, then by transaction id (then amount and status, for repeated ids),
+so that same-day rows have one defined order.
 
 Scale notes. The per-customer windows hash-partition by ``customer_id``;
 each customer's rows are sorted within one task. Rank-within-tier is the
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from shoplens.session import checkpoint_dir
 
 
+ROW_ORDER = ("transaction_date", "transaction_id", "amount", "complete_status")
+
+
 def customer_order(partition: str = "customer_id") -> Window:
-    """Window over a customer's rows: date (NULLs first), then id."""
+    """Window over a customer's rows: date (NULLs first), then id.
+
+    Amount and status break any remaining tie (a repeated id), so every
+    row has one defined place; rows equal on all four are interchangeable.
+    """
     return (Window.partitionBy(partition)
-            .orderBy(F.col("transaction_date").asc_nulls_first(),
-                     F.col("transaction_id").asc_nulls_first()))
+            .orderBy(*[F.col(c).asc_nulls_first() for c in ROW_ORDER]))
 
 
 def transaction_gaps(txns: DataFrame) -> DataFrame:
@@ -64,8 +70,7 @@ def period_over_period(txns: DataFrame) -> DataFrame:
                         prev.alias("prev_amount"))
             .withColumn("change_amount", F.col("amount") - F.col("prev_amount"))
             .orderBy(F.col("customer_id").asc_nulls_first(),
-                     F.col("transaction_date").asc_nulls_first(),
-                     F.col("transaction_id").asc_nulls_first()))
+                     *[F.col(c).asc_nulls_first() for c in ROW_ORDER if c in txns.columns]))
 
 
 def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
@@ -82,8 +87,7 @@ def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
                         F.avg("amount").over(w).cast(f"decimal({precision},{scale})")
                         .alias(name))
             .orderBy(F.col("customer_id").asc_nulls_first(),
-                     F.col("transaction_date").asc_nulls_first(),
-                     F.col("transaction_id").asc_nulls_first()))
+                     *[F.col(c).asc_nulls_first() for c in ROW_ORDER if c in txns.columns]))
 
 
 def dense_rank_by_ranges(df: DataFrame, partition: str, order: str, out: str,
