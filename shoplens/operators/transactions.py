@@ -23,14 +23,19 @@ from shoplens.session import checkpoint_dir
 ROW_ORDER = ("transaction_date", "transaction_id", "amount", "complete_status")
 
 
-def customer_order(partition: str = "customer_id") -> Window:
-    """Window over a customer's rows: date (NULLs first), then id.
+def row_order(df: DataFrame) -> list[Column]:
+    """Sort keys of a customer's rows: date (NULLs first), id, amount, status.
 
     Amount and status break any remaining tie (a repeated id), so every
     row has one defined place; rows equal on all four are interchangeable.
+    Keys missing from ``df`` are skipped.
     """
-    return (Window.partitionBy(partition)
-            .orderBy(*[F.col(c).asc_nulls_first() for c in ROW_ORDER]))
+    return [F.col(c).asc_nulls_first() for c in ROW_ORDER if c in df.columns]
+
+
+def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
+    """Window over a customer's rows in :func:`row_order`."""
+    return Window.partitionBy(partition).orderBy(*row_order(df))
 
 
 def transaction_gaps(txns: DataFrame) -> DataFrame:
@@ -40,7 +45,7 @@ def transaction_gaps(txns: DataFrame) -> DataFrame:
     rows without a customer give none. ``lead`` replaces the self-join on
     adjacent row numbers: one shuffle, no join.
     """
-    w = customer_order()
+    w = customer_order(txns)
     pairs = (txns.filter(F.col("customer_id").isNotNull())
              .select("customer_id",
                      F.col("transaction_date").alias("current_txn"),
@@ -64,13 +69,12 @@ def activity_status(gaps: DataFrame, max_gap_days: int = 30) -> DataFrame:
 
 def period_over_period(txns: DataFrame) -> DataFrame:
     """Previous amount of the same customer and the change from it."""
-    w = customer_order()
+    w = customer_order(txns)
     prev = F.lag("amount").over(w)
     return (txns.select("transaction_id", "customer_id", "transaction_date", "amount",
                         prev.alias("prev_amount"))
             .withColumn("change_amount", F.col("amount") - F.col("prev_amount"))
-            .orderBy(F.col("customer_id").asc_nulls_first(),
-                     *[F.col(c).asc_nulls_first() for c in ROW_ORDER if c in txns.columns]))
+            .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
 def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
@@ -80,14 +84,13 @@ def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
     A NULL amount takes a slot but is not averaged. The decimal mean is
     rounded half up to ``scale`` places.
     """
-    w = customer_order().rowsBetween(-(n - 1), Window.currentRow)
+    w = customer_order(txns).rowsBetween(-(n - 1), Window.currentRow)
     amount_type = txns.schema["amount"].dataType
     precision = getattr(amount_type, "precision", 12) + 4
     return (txns.select("transaction_id", "customer_id", "transaction_date", "amount",
                         F.avg("amount").over(w).cast(f"decimal({precision},{scale})")
                         .alias(name))
-            .orderBy(F.col("customer_id").asc_nulls_first(),
-                     *[F.col(c).asc_nulls_first() for c in ROW_ORDER if c in txns.columns]))
+            .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
 def dense_rank_by_ranges(df: DataFrame, partition: str, order: str, out: str,
