@@ -35,6 +35,21 @@ def int_mean_of(total: Column, count: Column) -> Column:
     return F.when(count > 0, (total.cast("decimal(38,0)") / count).cast("long"))
 
 
+def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
+    """``total / count`` rounded half up (away from zero) to ``scale`` places, exactly.
+
+    The division is done on integers scaled by ``10**scale``, so no
+    intermediate rounding can move a value across a half. NULL when the
+    count is zero or the total is NULL. Returns ``decimal(38, scale)``.
+    """
+    units = (total * (10 ** scale)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
+    magnitude = F.floor((F.abs(units) * 2 + n) / (n * 2))
+    rounded = F.when(units < 0, -magnitude).otherwise(magnitude)
+    return F.when(count > 0, (rounded.cast("decimal(38,0)") / (10 ** scale))
+                  .cast(f"decimal(38,{scale})"))
+
+
 def month_boundaries(start: Column | str, end: Column | str) -> Column:
     """Number of calendar-month boundaries between two dates.
 

@@ -24,6 +24,7 @@ from shoplens.functions.expressions import (
     CUSTOMER_DATE_RULES,
     TRANSACTION_DATE_RULES,
     capitalize_first,
+    mean_half_up,
     parse_date_rules,
 )
 
@@ -76,8 +77,10 @@ def impute_mean(df: DataFrame, col: str = "amount") -> DataFrame:
     a one-row aggregate and broadcast, which is bounded whatever the input
     size. An all-NULL column stays NULL.
     """
-    col_type = df.schema[col].dataType.simpleString()
-    mean = df.agg(F.avg(col).cast(col_type).alias("_mean"))
+    col_type = df.schema[col].dataType
+    scale = getattr(col_type, "scale", 2)
+    mean = df.agg(mean_half_up(F.sum(col), F.count(col), scale).cast(col_type.simpleString())
+                  .alias("_mean"))
     return (df.crossJoin(F.broadcast(mean))
             .withColumn(col, F.coalesce(F.col(col), F.col("_mean")))
             .drop("_mean"))

@@ -12,6 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import (
+    TRANSACTION_DATE_RULES,
+    capitalize_first,
+    mean_half_up,
+    parse_date_rules,
+)
+from shoplens.operators.cleansing import dedup_keep_lowest
 from shoplens.session import checkpoint_dir
 from shoplens.sources.sinks import exists, load, save
 
@@ -43,3 +50,78 @@ def upsert(spark: SparkSession, source: DataFrame, target: str, key: str) -> Dat
         merged = incoming
     checkpoint_dir(spark)
     return save(merged.checkpoint(eager=True), target)
+
+
+# ---------------------------------------------------------------------------
+# Incremental transaction cleaning
+
+MERGED_COLUMNS = ("transaction_id", "customer_id", "amount", "complete_status",
+                  "transaction_date", "raw_date", "batch_id")
+
+
+def _batch_log(spark: SparkSession, log: str) -> DataFrame:
+    if exists(spark, log):
+        return load(spark, log)
+    return spark.createDataFrame([], "batch_id long, amount_sum decimal(38,2), amount_n long")
+
+
+def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
+                            target: str, log: str) -> DataFrame:
+    """Clean one batch of raw transactions and merge it into ``target``.
+
+    * Status case is fixed as in full cleaning.
+    * A NULL amount takes the mean of all non-NULL amounts received so far
+      (earlier batches, from ``log``, and this one), rounded to cents;
+      rows already merged keep their amounts.
+    * A row is deleted when the table holds a row with equal customer,
+      amount and raw date text and a smaller id, whichever batch either
+      came from, so a late row with a smaller id retracts a survivor.
+    * Dates are parsed as in full cleaning.
+
+    Only the keys present in the batch are re-evaluated. Target rows carry
+    their batch id: merging a batch again first drops that batch's rows, so
+    a retry after a stop adds nothing twice. Returns the merged table.
+    """
+    amount_type = batch.schema["amount"].dataType.simpleString()
+    history = _batch_log(spark, log).filter(F.col("batch_id") < batch_id)
+    this = batch.agg(F.sum("amount").cast("decimal(38,2)").alias("s"),
+                     F.count("amount").alias("n"))
+    prior = history.agg(F.coalesce(F.sum("amount_sum"), F.lit(0)).alias("ps"),
+                        F.coalesce(F.sum("amount_n"), F.lit(0)).alias("pn"))
+    mean = this.crossJoin(prior).select(
+        mean_half_up(F.coalesce(F.col("s"), F.lit(0)) + F.col("ps"),
+                     F.col("n") + F.col("pn")).cast(amount_type).alias("_mean"))
+    incoming = (batch.withColumn("complete_status", capitalize_first("complete_status"))
+                .crossJoin(F.broadcast(mean))
+                .withColumn("amount", F.coalesce(F.col("amount"), F.col("_mean")))
+                .drop("_mean")
+                .select("transaction_id", "customer_id", "amount", "complete_status",
+                        F.col("transaction_date").alias("raw_date"),
+                        F.lit(batch_id).cast("long").alias("batch_id")))
+    keys = ["customer_id", "amount", "raw_date"]
+    if exists(spark, target):
+        current = load(spark, target).filter(F.col("batch_id") != batch_id)
+    else:
+        current = spark.createDataFrame([], incoming.withColumn(
+            "transaction_date", F.lit(None).cast("date")).select(*MERGED_COLUMNS).schema)
+    touched = incoming.select(*keys).distinct()
+    untouched = current.join(touched, keys, "left_anti")
+    contested = (current.join(touched, keys, "left_semi").drop("transaction_date")
+                 .unionByName(incoming))
+    survivors = dedup_keep_lowest(contested, keys).withColumn(
+        "transaction_date", parse_date_rules(F.col("raw_date"), TRANSACTION_DATE_RULES))
+    merged = untouched.select(*MERGED_COLUMNS).unionByName(survivors.select(*MERGED_COLUMNS))
+    checkpoint_dir(spark)
+    written = save(merged.checkpoint(eager=True), target)
+    entry = this.select(F.lit(batch_id).cast("long").alias("batch_id"),
+                        F.coalesce(F.col("s"), F.lit(0)).cast("decimal(38,2)").alias("amount_sum"),
+                        F.col("n").alias("amount_n"))
+    log_rows = _batch_log(spark, log).filter(F.col("batch_id") != batch_id).unionByName(entry)
+    save(log_rows.checkpoint(eager=True), log)
+    return written
+
+
+def merged_transactions(merged: DataFrame) -> DataFrame:
+    """The merged table in the cleaned-transactions layout."""
+    return merged.select("transaction_id", "customer_id", "amount", "complete_status",
+                         "transaction_date")

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cleansing, merge, quality, sales, transactions
+from shoplens.operators import churn, cleansing, merge, quality, sales, transactions
 from shoplens.session import work_path
 from shoplens.sources.sinks import save
 from shoplens.sources.tables import Tables
@@ -183,3 +183,9 @@ def customers_merge(spark: SparkSession, data_dir: str, target: str | None = Non
     """Upsert the cleaned customer extract into a table keyed by customer_id."""
     target = target or _out(spark, data_dir, None, "customers_merged")
     return merge.upsert(spark, _clean_customers(spark, data_dir), target, "customer_id")
+
+
+def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the churn model on the cleaned history; score each customer's latest row."""
+    scored, _ = churn.churn_risk(_clean_txns(spark, data_dir), _clean_customers(spark, data_dir))
+    return scored
