@@ -4,10 +4,12 @@ Within a customer, rows are ordered by transaction date with NULL dates
 first, then by transaction id (then amount and status, for repeated ids),
 so that same-day rows have one defined order.
 
-Scale notes. The per-customer windows hash-partition by ``customer_id``;
-each customer's rows are sorted within one task. Rank-within-tier is the
-exception: a tier holds a large share of all customers, so ranking is done
-by :func:`dense_rank_by_ranges`, which spreads each tier over many tasks.
+Scale notes. Neighbouring rows (gaps, previous amount, moving average)
+come from :func:`shoplens.operators.sequences.with_neighbours`: ordinary
+customers are windowed per customer, while a customer with at least
+``HOT_ROWS`` transactions is split into date and id-range segments that
+run in parallel. Rank within tier spreads each tier over many tasks with
+:func:`dense_rank_by_ranges`.
 Aggregates (spend, profile, shares) are computed per customer before any
 join, so a customer with many transactions costs one partial row per task.
 """
@@ -17,8 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import mean_half_up
+from shoplens.operators.sequences import NEXT1, PREV1, PREV2, with_neighbours
 from shoplens.session import checkpoint_dir
 
+# A customer with at least this many transactions has its sequence split
+# into segments (see shoplens.operators.sequences).
+HOT_ROWS = 100000
+
 
 ROW_ORDER = ("transaction_date", "transaction_id", "amount", "complete_status")
 
@@ -38,22 +46,21 @@ def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
     return Window.partitionBy(partition).orderBy(*row_order(df))
 
 
-def transaction_gaps(txns: DataFrame) -> DataFrame:
+def transaction_gaps(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Days between each customer's consecutive transactions.
 
     A customer with n rows gives n-1 pairs, pairs with NULL dates included;
-    rows without a customer give none. ``lead`` replaces the self-join on
-    adjacent row numbers: one shuffle, no join.
+    rows without a customer give none. The next row comes from
+    :func:`with_neighbours` (a ``lead`` that splits hot customers) instead of
+    a self-join on adjacent row numbers.
     """
-    w = customer_order(txns)
-    pairs = (txns.filter(F.col("customer_id").isNotNull())
-             .select("customer_id",
-                     F.col("transaction_date").alias("current_txn"),
-                     F.lead("transaction_date").over(w).alias("next_txn"),
-                     F.lead(F.lit(True)).over(w).alias("_has_next")))
-    return (pairs.filter(F.col("_has_next").isNotNull())
-            .select("customer_id", "current_txn", "next_txn",
-                    F.datediff("next_txn", "current_txn").alias("days_between")))
+    known = txns.filter(F.col("customer_id").isNotNull())
+    rows = with_neighbours(known, "customer_id", row_order(known), ["transaction_date"],
+                           hot_rows)
+    return (rows.filter(F.col(NEXT1).isNotNull())
+            .select("customer_id", F.col("transaction_date").alias("current_txn"),
+                    F.col(f"{NEXT1}.transaction_date").alias("next_txn"))
+            .withColumn("days_between", F.datediff("next_txn", "current_txn")))
 
 
 def churn_status(days: Column, max_gap_days: int = 30) -> Column:
@@ -67,29 +74,39 @@ def activity_status(gaps: DataFrame, max_gap_days: int = 30) -> DataFrame:
                        churn_status(F.col("days_between"), max_gap_days).alias("churn_status"))
 
 
-def period_over_period(txns: DataFrame) -> DataFrame:
+def period_over_period(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Previous amount of the same customer and the change from it."""
-    w = customer_order(txns)
-    prev = F.lag("amount").over(w)
-    return (txns.select("transaction_id", "customer_id", "transaction_date", "amount",
-                        prev.alias("prev_amount"))
+    rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows)
+    return (rows.select("transaction_id", "customer_id", "transaction_date", "amount",
+                        F.col(f"{PREV1}.amount").alias("prev_amount"))
             .withColumn("change_amount", F.col("amount") - F.col("prev_amount"))
             .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
 def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
-                   name: str = "moving_avg_3") -> DataFrame:
+                   name: str = "moving_avg_3", hot_rows: int = HOT_ROWS) -> DataFrame:
     """Mean of the non-NULL amounts among this row and the n-1 before it.
 
-    A NULL amount takes a slot but is not averaged. The decimal mean is
-    rounded half up to ``scale`` places.
+    A NULL amount takes a slot but is not averaged. The mean is rounded
+    half up to ``scale`` places, exactly. Up to three rows the earlier rows
+    come from :func:`with_neighbours`; longer frames use a window.
     """
-    w = customer_order(txns).rowsBetween(-(n - 1), Window.currentRow)
     amount_type = txns.schema["amount"].dataType
-    precision = getattr(amount_type, "precision", 12) + 4
-    return (txns.select("transaction_id", "customer_id", "transaction_date", "amount",
-                        F.avg("amount").over(w).cast(f"decimal({precision},{scale})")
-                        .alias(name))
+    out_type = f"decimal({getattr(amount_type, 'precision', 12) + 4},{scale})"
+    if n <= 3:
+        rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows)
+        frame = [F.col("amount"), F.col(f"{PREV1}.amount"), F.col(f"{PREV2}.amount")][:n]
+        total = F.aggregate(F.array(*[F.coalesce(a, F.lit(0)).cast("decimal(38,2)")
+                                      for a in frame]), F.lit(0).cast("decimal(38,2)"),
+                            lambda acc, x: acc + x)
+        count = sum((a.isNotNull().cast("int") for a in frame), F.lit(0))
+        avg = mean_half_up(total, count, scale)
+    else:
+        rows = txns
+        w = customer_order(txns).rowsBetween(-(n - 1), Window.currentRow)
+        avg = mean_half_up(F.sum("amount").over(w), F.count("amount").over(w), scale)
+    return (rows.select("transaction_id", "customer_id", "transaction_date", "amount",
+                        avg.cast(out_type).alias(name))
             .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
