@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import mean_half_up
-from shoplens.operators.sequences import NEXT1, PREV1, PREV2, with_neighbours
+from shoplens.operators.sequences import NEXT1, PREV1, PREV2, hot_keys, with_neighbours
 from shoplens.session import checkpoint_dir
 
 # A customer with at least this many transactions has its sequence split
@@ -46,7 +46,17 @@ def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
     return Window.partitionBy(partition).orderBy(*row_order(df))
 
 
-def transaction_gaps(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def hot_customers(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Customers with at least ``hot_rows`` rows in ``raw`` (bounded list).
+
+    Counting on the raw feed reads one column and needs no cleaning; since
+    cleaning only removes rows, every customer hot after cleaning is in it.
+    """
+    return hot_keys(raw.select("customer_id"), "customer_id", hot_rows)
+
+
+def transaction_gaps(txns: DataFrame, hot_rows: int = HOT_ROWS,
+                     hot: DataFrame | None = None) -> DataFrame:
     """Days between each customer's consecutive transactions.
 
     A customer with n rows gives n-1 pairs, pairs with NULL dates included;
@@ -56,7 +66,7 @@ def transaction_gaps(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """
     known = txns.filter(F.col("customer_id").isNotNull())
     rows = with_neighbours(known, "customer_id", row_order(known), ["transaction_date"],
-                           hot_rows)
+                           hot_rows, hot=hot)
     return (rows.filter(F.col(NEXT1).isNotNull())
             .select("customer_id", F.col("transaction_date").alias("current_txn"),
                     F.col(f"{NEXT1}.transaction_date").alias("next_txn"))
@@ -74,9 +84,10 @@ def activity_status(gaps: DataFrame, max_gap_days: int = 30) -> DataFrame:
                        churn_status(F.col("days_between"), max_gap_days).alias("churn_status"))
 
 
-def period_over_period(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def period_over_period(txns: DataFrame, hot_rows: int = HOT_ROWS,
+                       hot: DataFrame | None = None) -> DataFrame:
     """Previous amount of the same customer and the change from it."""
-    rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows)
+    rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows, hot=hot)
     return (rows.select("transaction_id", "customer_id", "transaction_date", "amount",
                         F.col(f"{PREV1}.amount").alias("prev_amount"))
             .withColumn("change_amount", F.col("amount") - F.col("prev_amount"))
@@ -84,7 +95,8 @@ def period_over_period(txns: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
 
 
 def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
-                   name: str = "moving_avg_3", hot_rows: int = HOT_ROWS) -> DataFrame:
+                   name: str = "moving_avg_3", hot_rows: int = HOT_ROWS,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Mean of the non-NULL amounts among this row and the n-1 before it.
 
     A NULL amount takes a slot but is not averaged. The mean is rounded
@@ -94,7 +106,8 @@ def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
     amount_type = txns.schema["amount"].dataType
     out_type = f"decimal({getattr(amount_type, 'precision', 12) + 4},{scale})"
     if n <= 3:
-        rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows)
+        rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows,
+                               hot=hot)
         frame = [F.col("amount"), F.col(f"{PREV1}.amount"), F.col(f"{PREV2}.amount")][:n]
         total = F.aggregate(F.array(*[F.coalesce(a, F.lit(0)).cast("decimal(38,2)")
                                       for a in frame]), F.lit(0).cast("decimal(38,2)"),

@@ -127,8 +127,13 @@ def _clean_customers(spark, data_dir) -> DataFrame:
     return cleansing.clean_customers(Tables(spark, data_dir).customers_raw)
 
 
+def _hot(spark, data_dir) -> DataFrame:
+    return transactions.hot_customers(Tables(spark, data_dir).transactions_raw)
+
+
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.transaction_gaps(_clean_txns(spark, data_dir))
+    return transactions.transaction_gaps(_clean_txns(spark, data_dir),
+                                         hot=_hot(spark, data_dir))
 
 
 def activity_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,17 +146,20 @@ def tier_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.period_over_period(_clean_txns(spark, data_dir))
+    return transactions.period_over_period(_clean_txns(spark, data_dir),
+                                           hot=_hot(spark, data_dir))
 
 
 def moving_average_3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.moving_average(_clean_txns(spark, data_dir), 3)
+    return transactions.moving_average(_clean_txns(spark, data_dir), 3,
+                                       hot=_hot(spark, data_dir))
 
 
 def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = _clean_txns(spark, data_dir)
     return transactions.customer_activity_profile(
-        _clean_customers(spark, data_dir), txns, transactions.transaction_gaps(txns))
+        _clean_customers(spark, data_dir), txns,
+        transactions.transaction_gaps(txns, hot=_hot(spark, data_dir)))
 
 
 def irregular_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
