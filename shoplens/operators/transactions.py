@@ -9,7 +9,8 @@ come from :func:`shoplens.operators.sequences.with_neighbours`: ordinary
 customers are windowed per customer, while a customer with at least
 ``HOT_ROWS`` transactions is split into date and id-range segments that
 run in parallel. Rank within tier spreads each tier over many tasks with
-:func:`dense_rank_by_ranges`.
+:func:`dense_rank_by_ranges`, which ranks within value ranges and adds
+per-range offsets.
 Aggregates (spend, profile, shares) are computed per customer before any
 join, so a customer with many transactions costs one partial row per task.
 """
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import mean_half_up
 from shoplens.operators.sequences import NEXT1, PREV1, PREV2, hot_keys, with_neighbours
-from shoplens.session import checkpoint_dir
 
 # A customer with at least this many transactions has its sequence split
 # into segments (see shoplens.operators.sequences).
@@ -123,37 +123,44 @@ def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
             .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
+def magnitude_bucket(value: Column, digits: int = 3) -> Column:
+    """An integer that never decreases as ``value`` grows: its sign, its number
+    of integer digits and its first ``digits`` significant digits.
+
+    Each bucket is a contiguous value range about ``10**(1-digits)`` wide
+    relative to its values, so with ``digits=3`` a bucket spans about 1%.
+    NULL stays NULL (and sorts first). For integral and decimal values.
+    """
+    whole = F.floor(F.abs(value)).cast("decimal(38,0)").cast("string")
+    width = F.length(whole)
+    lead = F.substring(F.concat(whole, F.lit("0" * digits)), 1, digits).cast("long")
+    magnitude = width.cast("long") * (10 ** digits) + lead
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
+
+
 def dense_rank_by_ranges(df: DataFrame, partition: str, order: str, out: str,
-                         buckets: int = 64) -> DataFrame:
+                         digits: int = 3) -> DataFrame:
     """``dense_rank()`` of ``order`` ascending (NULLs first) within ``partition``.
 
-    Exact, but without sorting a whole partition in one task. The distinct
-    (partition, value) pairs are cut into value ranges at approximate
-    quantiles; each range is ranked in its own task, and each range's
-    offset is the number of distinct values in the ranges below it. The
-    small range table is checkpointed so that both uses see the same cuts.
+    Exact, but without sorting a whole partition in one task: rows are
+    ranked within value ranges (:func:`magnitude_bucket`), each range in its
+    own task, and each range's offset is the number of distinct values in
+    the ranges below it. The ranges are fixed by the values themselves, so
+    there is no sampling pass and recomputation gives the same ranges.
     """
-    pairs = df.select(F.col(partition).alias("_p"), F.col(order).alias("_v")).distinct()
-    qs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = pairs.groupBy("_p").agg(F.percentile_approx("_v", qs, 10 * buckets).alias("_cuts"))
-    checkpoint_dir(df.sparkSession)
-    cuts = cuts.checkpoint(eager=True).withColumnRenamed("_p", "_cp")
-    value = F.col("_v")
-    bucket = F.when(value.isNull(), F.lit(-1)).otherwise(
-        F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < value)), F.lit(0)))
-    keyed = (pairs.join(cuts, F.col("_p").eqNullSafe(F.col("_cp")), "left")
-             .withColumn("_b", bucket).drop("_cp", "_cuts"))
+    bucket = "_rank_bucket"
+    keyed = df.withColumn(bucket, magnitude_bucket(F.col(order), digits))
     local = keyed.withColumn("_local", F.dense_rank().over(
-        Window.partitionBy("_p", "_b").orderBy(F.col("_v").asc_nulls_first())))
-    sizes = local.groupBy("_p", "_b").agg(F.max("_local").alias("_size"))
-    below = Window.partitionBy("_p").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("_p").alias("_op"), F.col("_b").alias("_ob"),
+        Window.partitionBy(partition, bucket).orderBy(F.col(order).asc_nulls_first())))
+    sizes = local.groupBy(partition, bucket).agg(F.max("_local").alias("_size"))
+    below = (Window.partitionBy(partition).orderBy(F.col(bucket).asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(F.col(partition).alias("_op"), F.col(bucket).alias("_ob"),
                            F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"))
-    ranked = (local.join(offsets, F.col("_p").eqNullSafe(F.col("_op"))
-                         & (F.col("_b") == F.col("_ob")))
-              .select("_p", "_v", (F.col("_offset") + F.col("_local")).cast("int").alias(out)))
-    cond = F.col(partition).eqNullSafe(F.col("_p")) & F.col(order).eqNullSafe(F.col("_v"))
-    return df.join(ranked, cond, "left").drop("_p", "_v")
+    cond = F.col(partition).eqNullSafe(F.col("_op")) & F.col(bucket).eqNullSafe(F.col("_ob"))
+    return (local.join(offsets, cond, "left")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+            .select(*df.columns, out))
 
 
 def tier_spend_rank(customers: DataFrame, txns: DataFrame) -> DataFrame:

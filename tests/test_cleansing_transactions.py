@@ -151,12 +151,19 @@ def test_tier_spend_rank(customers_raw, txns):
 
 def test_dense_rank_by_ranges_matches_window(spark):
     from pyspark.sql import Window
-    data = [(t, v) for t in ("a", "b", None) for v in list(range(300)) * 2 + [None]]
-    df = spark.createDataFrame(data, "tier string, v int")
-    got = T.dense_rank_by_ranges(df, "tier", "v", "r", buckets=8)
+    values = list(range(-120, 300)) * 2 + [None, 10 ** 9, 10 ** 9 + 1, -(10 ** 12)]
+    data = [(t, v) for t in ("a", "b", None) for v in values]
+    df = spark.createDataFrame(data, "tier string, v bigint")
+    got = T.dense_rank_by_ranges(df, "tier", "v", "r", digits=1)
     want = df.withColumn("r", F.dense_rank().over(
         Window.partitionBy("tier").orderBy(F.col("v").asc_nulls_first())))
     assert rows(got, ["tier", "v", "r"]) == rows(want, ["tier", "v", "r"])
+    cents = [Dec(x) for x in ("-1.50", "-0.50", "-0.01", "0.00", "0.30", "0.99", "1.00",
+                              "9.99", "10.00", "99.99", "100.00", "100.00", "123456.78")]
+    dec = spark.createDataFrame([("a", v) for v in cents], "tier string, v decimal(22,2)")
+    got = T.dense_rank_by_ranges(dec, "tier", "v", "r")
+    assert [r.r for r in got.orderBy("v").collect()] == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 11,
+                                                         12]
 
 
 def test_activity_profile_and_share(spark, customers_raw, txns):
