@@ -195,5 +195,6 @@ def customers_merge(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the churn model on the cleaned history; score each customer's latest row."""
-    scored, _ = churn.churn_risk(_clean_txns(spark, data_dir), _clean_customers(spark, data_dir))
+    scored, _ = churn.churn_risk(_clean_txns(spark, data_dir), _clean_customers(spark, data_dir),
+                                 hot=_hot(spark, data_dir))
     return scored
