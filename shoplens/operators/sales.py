@@ -324,3 +324,28 @@ def sales_star_view(sales: DataFrame, products: DataFrame, customers: DataFrame)
             .select("order_number", "product_key", "customer_key", "order_date",
                     "sales_amount", "quantity", "price", "product_name", "category",
                     "subcategory", "cost", "country"))
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Share of each first-order cohort still ordering N months later.
+
+    A customer's cohort is the calendar month of its first dated order.
+    For every cohort and month offset with orders: ``active_customers``
+    ordering in that month, ``cohort_size`` and their ratio. Lines are
+    collapsed to (customer, month) first, so a customer weighs at most one
+    row per month whatever its number of lines.
+    """
+    months = (_dated(sales).filter(F.col("customer_key").isNotNull())
+              .groupBy("customer_key", F.trunc("order_date", "month").alias("order_month"))
+              .agg(F.count(F.lit(1)).alias("_lines")))
+    first = months.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
+    active = (months.join(first, "customer_key")
+              .groupBy("cohort_month",
+                       month_boundaries("cohort_month", "order_month").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    cohort = Window.partitionBy("cohort_month")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(cohort)
+    return (active.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("active_customers").cast("double")
+                        / F.col("cohort_size").cast("double"))
+            .orderBy("cohort_month", "months_since"))

@@ -198,3 +198,7 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, _ = churn.churn_risk(_clean_txns(spark, data_dir), _clean_customers(spark, data_dir),
                                  hot=_hot(spark, data_dir))
     return scored
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.customer_cohort_retention(Tables(spark, data_dir).fact_sales)
