@@ -22,7 +22,10 @@ def save(df: DataFrame, target: str, partition_by: list[str] | None = None) -> D
     ``target`` is a folder path (written as Parquet) or a table name
     (written with ``saveAsTable``).
     """
-    writer = df.write.mode("overwrite")
+    # Static overwrite replaces the whole target even when it is partitioned,
+    # whatever the session's partitionOverwriteMode, so no stale partition of
+    # an earlier run survives a rerun.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
