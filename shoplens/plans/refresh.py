@@ -35,7 +35,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, exports: dict[str, str],
         counts.append((name, written))
         return written
 
-    warehouse_build(spark, exports, db, db_location)
+    write("warehouse_build", warehouse_build(spark, exports, db, db_location))
     fact = spark.table(f"`{db}`.fact_sales")
     products = spark.table(f"`{db}`.dim_products")
     customers_dim = spark.table(f"`{db}`.dim_customers")

@@ -131,3 +131,22 @@ def test_monthly_category_sales_sums_to_trend(star):
     per_month = rows(cat.groupBy("order_year", "order_month").agg(F.sum("total_sales")))
     trend = rows(S.monthly_sales_trend(facts).select("order_year", "order_month", "total_sales"))
     assert per_month == trend
+
+
+def test_approx_distinct_within_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from shoplens.plans import jobs
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        approx = jobs.approx_monthly_distinct_customers(spark, d)
+        exact = jobs.monthly_sales_trend(spark, d).select("order_year", "order_month",
+                                                          "total_customers")
+        joined = approx.join(exact, ["order_year", "order_month"])
+        assert joined.count() == exact.count() == approx.count()
+        for r in joined.select("approx_customers", F.col("total_customers")).collect():
+            exact = r.total_customers
+            if exact < 100:
+                assert r.approx_customers == exact
+            else:
+                assert abs(r.approx_customers - exact) <= 0.05 * exact
