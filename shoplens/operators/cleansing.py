@@ -56,6 +56,19 @@ def parse_dates(df: DataFrame, col: str, rules, out: str | None = None) -> DataF
     return df.withColumn(out or col, parse_date_rules(F.col(col), rules))
 
 
+def normalize_signup_date(df: DataFrame, col: str = "signup_date") -> DataFrame:
+    """Signup text to a date: a slash is year/month/day, ``dd-dd-dddd`` is
+    day first, the rest year first; anything invalid becomes NULL."""
+    return parse_dates(df, col, CUSTOMER_DATE_RULES)
+
+
+def parse_transaction_date(df: DataFrame, col: str = "transaction_date",
+                           out: str = "clean_date", rules=TRANSACTION_DATE_RULES) -> DataFrame:
+    """Transaction date text to a date in ``out``: ``dd-dd-dddd`` is month
+    first, then a dash is year-month-day and a slash year/month/day."""
+    return parse_dates(df, col, rules, out)
+
+
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Trim, fill placeholders, capitalize names and parse signup dates.
 
@@ -66,7 +79,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     out = trim_columns(raw, ("first_name", "last_name", "email", "phone"))
     out = fill_placeholder(out, ("first_name", "last_name", "email"))
     out = capitalize_columns(out, ("first_name", "last_name"))
-    out = parse_dates(out, "signup_date", CUSTOMER_DATE_RULES)
+    out = normalize_signup_date(out)
     return out.select(*CUSTOMER_COLUMNS)
 
 

@@ -34,63 +34,77 @@ def _out(spark, data_dir, out_dir, name):
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, exact distinct customers and quantity per calendar month."""
     return sales.monthly_sales_trend(Tables(spark, data_dir).fact_sales)
 
 
 def approx_monthly_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend with a HyperLogLog distinct-customer estimate."""
     return sales.approx_monthly_sales_trend(Tables(spark, data_dir).fact_sales)
 
 
 def running_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales, running total and cumulative mean of yearly mean prices."""
     return sales.running_sales(Tables(spark, data_dir).fact_sales, "year")
 
 
 def running_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, running total and cumulative mean of monthly mean prices."""
     return sales.running_sales(Tables(spark, data_dir).fact_sales, "month")
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales per product name against its mean year and previous year."""
     t = Tables(spark, data_dir)
     return sales.product_performance(t.fact_sales, t.dim_products)
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales and its share of all sales, as text."""
     t = Tables(spark, data_dir)
     return sales.category_share(t.fact_sales, t.dim_products)
 
 
 def category_yearly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its order year's sales, as text."""
     t = Tables(spark, data_dir)
     return sales.category_yearly_share(t.fact_sales, t.dim_products)
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly trend split by product category."""
     t = Tables(spark, data_dir)
     return sales.monthly_category_sales(t.fact_sales, t.dim_products)
 
 
 def product_cost_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product rows per cost band."""
     return sales.product_cost_bands(Tables(spark, data_dir).dim_products)
 
 
 def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime spend, first and last order and month span per dimension customer."""
     t = Tables(spark, data_dir)
     return sales.customer_spending(t.fact_sales, t.dim_customers)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per spending segment (VIP, Regular, New)."""
     return sales.customer_segments(customer_spending(spark, data_dir))
 
 
 def segment_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: customers, total and mean spend, month span range."""
     return sales.segment_spend_summary(customer_spending(spark, data_dir))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of lifetime spend per segment."""
     return sales.approx_spend_quantiles(customer_spending(spark, data_dir))
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with product and customer attributes."""
     t = Tables(spark, data_dir)
     return sales.sales_star_view(t.fact_sales, t.dim_products, t.dim_customers)
 
@@ -116,6 +130,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def duplicate_transactions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat groups of the transaction feed after imputation, before deletion."""
     return cleansing.duplicate_transactions_report(Tables(spark, data_dir).transactions_raw)
 
 
@@ -132,30 +147,36 @@ def _hot(spark, data_dir) -> DataFrame:
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each customer's consecutive cleaned transactions."""
     return transactions.transaction_gaps(_clean_txns(spark, data_dir),
                                          hot=_hot(spark, data_dir))
 
 
 def activity_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regular or irregular label for every gap."""
     return transactions.activity_status(transaction_gaps(spark, data_dir))
 
 
 def tier_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per cleaned customer, densely ranked within its tier, lowest first."""
     return transactions.tier_spend_rank(_clean_customers(spark, data_dir),
                                         _clean_txns(spark, data_dir))
 
 
 def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's previous amount for the customer and the change."""
     return transactions.period_over_period(_clean_txns(spark, data_dir),
                                            hot=_hot(spark, data_dir))
 
 
 def moving_average_3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-transaction moving average of amount per customer."""
     return transactions.moving_average(_clean_txns(spark, data_dir), 3,
                                        hot=_hot(spark, data_dir))
 
 
 def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned customer: transactions, spend, dates and gaps."""
     txns = _clean_txns(spark, data_dir)
     return transactions.customer_activity_profile(
         _clean_customers(spark, data_dir), txns,
@@ -163,6 +184,7 @@ def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def irregular_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier and year: gaps, irregular gaps and their share."""
     return transactions.irregular_activity_share(_clean_customers(spark, data_dir),
                                                  transaction_gaps(spark, data_dir))
 
@@ -182,6 +204,7 @@ def fact_sales_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def dimension_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys held by more than one row."""
     t = Tables(spark, data_dir)
     return quality.dimension_duplicate_keys(t.dim_customers, t.dim_products)
 
@@ -201,4 +224,5 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each first-order month cohort still ordering N months later."""
     return sales.customer_cohort_retention(Tables(spark, data_dir).fact_sales)

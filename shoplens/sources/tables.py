@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Every row and column of a written table (catalog name or folder path)."""
+    return spark.read.parquet(table) if "/" in table else spark.table(table)
+
+
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, d).fact_sales``."""
 
