@@ -142,25 +142,30 @@ def dense_rank_by_ranges(df: DataFrame, partition: str, order: str, out: str,
                          digits: int = 3) -> DataFrame:
     """``dense_rank()`` of ``order`` ascending (NULLs first) within ``partition``.
 
-    Exact, but without sorting a whole partition in one task: rows are
-    ranked within value ranges (:func:`magnitude_bucket`), each range in its
-    own task, and each range's offset is the number of distinct values in
-    the ranges below it. The ranges are fixed by the values themselves, so
-    there is no sampling pass and recomputation gives the same ranges.
+    Exact, but without sorting a whole partition in one task: the distinct
+    values are ranked within value ranges (:func:`magnitude_bucket`), each
+    range in its own task, each range's offset is the number of distinct
+    values in the ranges below it, and the ranks are joined back. The ranges
+    are fixed by the values themselves, so there is no sampling pass and
+    recomputation gives the same ranges.
     """
     bucket = "_rank_bucket"
-    keyed = df.withColumn(bucket, magnitude_bucket(F.col(order), digits))
-    local = keyed.withColumn("_local", F.dense_rank().over(
-        Window.partitionBy(partition, bucket).orderBy(F.col(order).asc_nulls_first())))
-    sizes = local.groupBy(partition, bucket).agg(F.max("_local").alias("_size"))
-    below = (Window.partitionBy(partition).orderBy(F.col(bucket).asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(F.col(partition).alias("_op"), F.col(bucket).alias("_ob"),
+    # Distinct values first: a value shared by many rows is one row here
+    # (combined map-side), and the join back can be split if it is hot.
+    pairs = (df.select(F.col(partition).alias("_p"), F.col(order).alias("_v")).distinct()
+             .withColumn(bucket, magnitude_bucket(F.col("_v"), digits)))
+    local = pairs.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_p", bucket).orderBy(F.col("_v").asc_nulls_first())))
+    sizes = local.groupBy("_p", bucket).agg(F.max("_local").alias("_size"))
+    below = (Window.partitionBy("_p").orderBy(F.col(bucket).asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow - 1))
+    offsets = sizes.select(F.col("_p").alias("_op"), F.col(bucket).alias("_ob"),
                            F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_offset"))
-    cond = F.col(partition).eqNullSafe(F.col("_op")) & F.col(bucket).eqNullSafe(F.col("_ob"))
-    return (local.join(offsets, cond, "left")
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-            .select(*df.columns, out))
+    ranks = (local.join(offsets, F.col("_p").eqNullSafe(F.col("_op"))
+                        & F.col(bucket).eqNullSafe(F.col("_ob")))
+             .select("_p", "_v", (F.col("_offset") + F.col("_local")).cast("int").alias(out)))
+    cond = F.col(partition).eqNullSafe(F.col("_p")) & F.col(order).eqNullSafe(F.col("_v"))
+    return df.join(ranks, cond, "left").select(*df.columns, out)
 
 
 def tier_spend_rank(customers: DataFrame, txns: DataFrame) -> DataFrame:
