@@ -349,3 +349,34 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
             .withColumn("retention", F.col("active_customers").cast("double")
                         / F.col("cohort_size").cast("double"))
             .orderBy("cohort_month", "months_since"))
+
+
+def shipping_performance(sales: DataFrame) -> DataFrame:
+    """Per order month: how fast lines shipped, and how many were late or suspect.
+
+    ``days_to_ship`` is shipping date minus order date. Its mean and maximum
+    cover lines shipped on or after the order date; lines shipped *before*
+    it are counted as suspect instead, lines without a shipping date as
+    missing, and lines shipped after their due date as late. One aggregation,
+    combined map-side.
+    """
+    days = F.datediff("shipping_date", "order_date")
+    valid = days >= 0
+    return (_dated(sales)
+            .groupBy(F.year("order_date").alias("order_year"),
+                     F.month("order_date").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum(F.when(valid, days)).alias("_days"),
+                 F.count(F.when(valid, 1)).alias("shipped_lines"),
+                 F.max(F.when(valid, days)).alias("max_days_to_ship"),
+                 F.count(F.when(F.col("shipping_date") > F.col("due_date"), 1))
+                 .alias("late_lines"),
+                 F.count(F.when(F.col("shipping_date").isNull(), 1)).alias("missing_shipping"),
+                 F.count(F.when(days < 0, 1)).alias("shipped_before_order"))
+            .select("order_year", "order_month", "lines", "shipped_lines",
+                    F.when(F.col("shipped_lines") > 0,
+                           F.col("_days").cast("double") / F.col("shipped_lines"))
+                    .alias("mean_days_to_ship"),
+                    "max_days_to_ship", "late_lines", "missing_shipping",
+                    "shipped_before_order")
+            .orderBy("order_year", "order_month"))

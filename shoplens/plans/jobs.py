@@ -226,3 +226,8 @@ def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each first-order month cohort still ordering N months later."""
     return sales.customer_cohort_retention(Tables(spark, data_dir).fact_sales)
+
+
+def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month: shipping lead times and late, missing or suspect shipments."""
+    return sales.shipping_performance(Tables(spark, data_dir).fact_sales)

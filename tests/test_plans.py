@@ -30,7 +30,8 @@ PLAIN_JOBS = [n for n in (
     "segment_spend_summary", "approx_spend_quantiles", "sales_star_view",
     "duplicate_transactions_report", "transaction_gaps", "activity_status", "tier_spend_rank",
     "period_over_period", "moving_average_3", "customer_activity_profile",
-    "irregular_activity_share", "dimension_duplicate_keys", "customer_cohort_retention")]
+    "irregular_activity_share", "dimension_duplicate_keys", "customer_cohort_retention",
+    "shipping_performance")]
 
 
 @pytest.mark.parametrize("name", PLAIN_JOBS)
