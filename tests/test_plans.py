@@ -23,7 +23,7 @@ def plan(df) -> str:
     return out.getvalue()
 
 
-PLAIN_JOBS = [n for n in (
+PLAIN_JOBS = (
     "monthly_sales_trend", "approx_monthly_distinct_customers", "running_sales_by_year",
     "running_sales_by_month", "product_performance", "category_share", "category_yearly_share",
     "monthly_category_sales", "product_cost_bands", "customer_spending", "customer_segments",
@@ -31,7 +31,7 @@ PLAIN_JOBS = [n for n in (
     "duplicate_transactions_report", "transaction_gaps", "activity_status", "tier_spend_rank",
     "period_over_period", "moving_average_3", "customer_activity_profile",
     "irregular_activity_share", "dimension_duplicate_keys", "customer_cohort_retention",
-    "shipping_performance")]
+    "shipping_performance")
 
 
 @pytest.mark.parametrize("name", PLAIN_JOBS)
