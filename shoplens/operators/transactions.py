@@ -46,12 +46,22 @@ def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
     return Window.partitionBy(partition).orderBy(*row_order(df))
 
 
-def hot_customers(raw: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+HOT_ROWS_SETTING = "spark.shoplens.hotCustomerRows"
+
+
+def hot_rows_setting(spark) -> int:
+    """The hot-customer threshold: the session setting, else ``HOT_ROWS``."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+
+
+def hot_customers(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Customers with at least ``hot_rows`` rows in ``raw`` (bounded list).
 
     Counting on the raw feed reads one column and needs no cleaning; since
     cleaning only removes rows, every customer hot after cleaning is in it.
+    The threshold defaults to the session's ``spark.shoplens.hotCustomerRows``.
     """
+    hot_rows = hot_rows_setting(raw.sparkSession) if hot_rows is None else hot_rows
     return hot_keys(raw.select("customer_id"), "customer_id", hot_rows)
 
 
