@@ -2,13 +2,17 @@
 
 Each output is written as its own table (a Parquet folder named after the
 report below ``out_dir``) with overwrite, so rerunning after a stop or a
-success rewrites every output and gives the same counts. Cleaned customers
+success rewrites every output and gives the same counts. Independent
+outputs are written concurrently. Cleaned customers
 and transactions are written first and every analysis reads them back, so
 the cleaning runs once and the analyses start from files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,53 +23,87 @@ from shoplens.sources.tables import read_table
 from shoplens.sources.warehouse import warehouse_build
 
 
+def _run_phase(tasks: dict[str, Callable[[], DataFrame]], parallel: int) -> dict[str, DataFrame]:
+    """Run independent writes, up to ``parallel`` Spark jobs at a time.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    one report's tail tasks do not leave the cluster idle. Every task runs
+    to its end before the first error, if any, is raised.
+    """
+    if parallel <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(list(futures.values()))
+    return {name: future.result() for name, future in futures.items()}
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str, exports: dict[str, str],
                     reports_folder: str, out_dir: str, db: str = "gold",
-                    db_location: str | None = None) -> DataFrame:
+                    db_location: str | None = None, parallel: int = 4) -> DataFrame:
     """Run the whole batch and return ``(output_name, row_count)`` per output.
 
     ``exports`` maps each star table to its CSV export; ``data_dir`` holds
     the raw extracts and the palette; ``reports_folder`` the report files.
+    The outputs are written in dependency phases (load; cleaning; reports;
+    reports built on other reports), each phase running up to ``parallel``
+    writes at once.
     """
     out = out_dir.rstrip("/")
-    counts: list[tuple[str, DataFrame]] = []
+    written: dict[str, DataFrame] = {}
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        written = save(df, f"{out}/{name}")
-        counts.append((name, written))
-        return written
+    def writer(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: save(build(), f"{out}/{name}")
 
-    write("warehouse_build", warehouse_build(spark, exports, db, db_location))
+    written.update(_run_phase({"warehouse_build": writer(
+        "warehouse_build", lambda: warehouse_build(spark, exports, db, db_location))}, 1))
     fact = spark.table(f"`{db}`.fact_sales")
     products = spark.table(f"`{db}`.dim_products")
     customers_dim = spark.table(f"`{db}`.dim_customers")
 
-    customers = write("clean_customers",
-                      cleansing.clean_customers(read_table(spark, data_dir, "customers_raw")))
-    txns = write("clean_transactions",
-                 cleansing.clean_transactions(read_table(spark, data_dir, "transactions_raw")))
-
-    write("monthly_sales_trend", sales.monthly_sales_trend(fact))
-    write("running_sales_by_year", sales.running_sales(fact, "year"))
-    write("product_performance", sales.product_performance(fact, products))
-    write("category_share", sales.category_share(fact, products))
-    write("product_cost_bands", sales.product_cost_bands(products))
-    spending = write("customer_spending", sales.customer_spending(fact, customers_dim))
-    write("customer_segments", sales.customer_segments(spending))
-    write("monthly_category_sales", sales.monthly_category_sales(fact, products))
-
-    gaps = write("transaction_gaps", transactions.transaction_gaps(txns))
-    write("activity_status", transactions.activity_status(gaps))
-    write("tier_spend_rank", transactions.tier_spend_rank(customers, txns))
-    write("period_over_period", transactions.period_over_period(txns))
-    write("moving_average_3", transactions.moving_average(txns, 3))
-
-    chart = build_charts(spark, reports_folder, read_table(spark, data_dir, "palette"),
-                         f"{out}/charts")
-    counts.append(("bubble_dataset", chart))
+    written.update(_run_phase({
+        "clean_customers": writer("clean_customers", lambda: cleansing.clean_customers(
+            read_table(spark, data_dir, "customers_raw"))),
+        "clean_transactions": writer("clean_transactions", lambda: cleansing.clean_transactions(
+            read_table(spark, data_dir, "transactions_raw"))),
+    }, parallel))
+    customers, txns = written["clean_customers"], written["clean_transactions"]
+    palette = read_table(spark, data_dir, "palette")
+
+    written.update(_run_phase({
+        "monthly_sales_trend": writer("monthly_sales_trend",
+                                      lambda: sales.monthly_sales_trend(fact)),
+        "running_sales_by_year": writer("running_sales_by_year",
+                                        lambda: sales.running_sales(fact, "year")),
+        "product_performance": writer("product_performance",
+                                      lambda: sales.product_performance(fact, products)),
+        "category_share": writer("category_share", lambda: sales.category_share(fact, products)),
+        "product_cost_bands": writer("product_cost_bands",
+                                     lambda: sales.product_cost_bands(products)),
+        "customer_spending": writer("customer_spending",
+                                    lambda: sales.customer_spending(fact, customers_dim)),
+        "monthly_category_sales": writer("monthly_category_sales",
+                                         lambda: sales.monthly_category_sales(fact, products)),
+        "transaction_gaps": writer("transaction_gaps",
+                                   lambda: transactions.transaction_gaps(txns)),
+        "tier_spend_rank": writer("tier_spend_rank",
+                                  lambda: transactions.tier_spend_rank(customers, txns)),
+        "period_over_period": writer("period_over_period",
+                                     lambda: transactions.period_over_period(txns)),
+        "moving_average_3": writer("moving_average_3",
+                                   lambda: transactions.moving_average(txns, 3)),
+        "bubble_dataset": lambda: build_charts(spark, reports_folder, palette, out),
+    }, parallel))
+
+    written.update(_run_phase({
+        "customer_segments": writer("customer_segments", lambda: sales.customer_segments(
+            written["customer_spending"])),
+        "activity_status": writer("activity_status", lambda: transactions.activity_status(
+            written["transaction_gaps"])),
+    }, parallel))
 
     summary = [df.select(F.lit(name).alias("output_name"),
-                         F.count(F.lit(1)).alias("row_count")) for name, df in counts]
+                         F.count(F.lit(1)).alias("row_count")) for name, df in written.items()]
     result = summary[0]
     for s in summary[1:]:
         result = result.unionByName(s)
