@@ -36,15 +36,21 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a fresh folder is created and registered.
+    It is read from the session (the context's checkpoint directory, or
+    ``spark.checkpoint.dir``). Only when neither is set, as in a local test
+    session, a fresh folder is created and registered. Sessions without a
+    context (Spark Connect) must name ``spark.checkpoint.dir``.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
     sc.setCheckpointDir(configured)
