@@ -45,14 +45,17 @@ def create_star_schema(spark: SparkSession, db: str = "gold") -> None:
 
 
 def load_csv(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",",
-             mode: str = "FAILFAST") -> DataFrame:
+             mode: str = "FAILFAST", quote: str = '"') -> DataFrame:
     """Typed bulk read of CSV exports: header skipped, fields bound by position.
 
-    Double quotes enclose fields holding the separator or a quote; an empty
-    field is NULL; dates are ``yyyy-MM-dd``.
+    ``quote`` (double quotes by default) encloses fields holding the
+    separator or a quote, and a doubled quote inside is a quote; pass
+    ``quote=""`` to read quotes as ordinary characters. An empty field is
+    NULL; dates are ``yyyy-MM-dd``. ``mode="FAILFAST"`` stops at the first
+    row that does not parse; ``"DROPMALFORMED"`` skips such rows.
     """
     return (spark.read.schema(schema)
-            .options(header="true", sep=sep, quote='"', escape='"', mode=mode,
+            .options(header="true", sep=sep, quote=quote, escape=quote or "\\", mode=mode,
                      dateFormat="yyyy-MM-dd", enforceSchema="true")
             .csv(path))
 

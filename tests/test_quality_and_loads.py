@@ -107,3 +107,12 @@ def test_many_report_files_per_task(spark):
     grid = read_reports(spark, folder)
     assert grid.rdd.getNumPartitions() < 60
     assert Counter(tuple(r) for r in grid.collect()) == want
+
+
+def test_csv_quotes_can_be_plain_text(spark):
+    root = tempfile.mkdtemp(prefix="shoplens-quote-")
+    _write(root, "p.csv", 'product_key,product_name\n1,"Bolt"\n')
+    quoted = warehouse.load_csv(spark, root, "product_key bigint, product_name string")
+    plain = warehouse.load_csv(spark, root, "product_key bigint, product_name string", quote="")
+    assert quoted.first().product_name == "Bolt"
+    assert plain.first().product_name == '"Bolt"'
