@@ -7,8 +7,8 @@ transactions: the mean is taken while repeats are still present, and
 repeats are found on the raw date text, before parsing.
 
 Scale notes. Customer cleaning is a single narrow projection (no shuffle).
-Transaction cleaning needs one scalar aggregate (the mean, broadcast as a
-single row) and one keyed aggregate for deduplication. Deduplication is a
+Transaction cleaning needs one scalar aggregate (the mean, a scalar
+subquery) and one keyed aggregate for deduplication. Deduplication is a
 grouped minimum joined back to the rows rather than a window, so a huge
 group of repeats is aggregated map-side and its join partition can be
 split by adaptive execution; a window would sort the whole group in one
@@ -86,17 +86,16 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 def impute_mean(df: DataFrame, col: str = "amount") -> DataFrame:
     """Replace NULLs in ``col`` with the table-wide mean of its non-NULL values.
 
-    The mean is rounded half up to the column's own type. It is computed as
-    a one-row aggregate and broadcast, which is bounded whatever the input
-    size. An all-NULL column stays NULL.
+    The mean is rounded half up to the column's own type. It is an
+    uncorrelated scalar subquery: Spark computes the one-row aggregate once
+    and uses it as a value inside the projection, with no join. An all-NULL
+    column stays NULL.
     """
     col_type = df.schema[col].dataType
     scale = getattr(col_type, "scale", 2)
-    mean = df.agg(mean_half_up(F.sum(col), F.count(col), scale).cast(col_type.simpleString())
-                  .alias("_mean"))
-    return (df.crossJoin(F.broadcast(mean))
-            .withColumn(col, F.coalesce(F.col(col), F.col("_mean")))
-            .drop("_mean"))
+    mean = df.agg(mean_half_up(F.sum(col), F.count(col), scale)
+                  .cast(col_type.simpleString())).scalar()
+    return df.withColumn(col, F.coalesce(F.col(col), mean))
 
 
 def fix_status_and_impute(raw: DataFrame) -> DataFrame:

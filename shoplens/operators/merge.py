@@ -86,15 +86,14 @@ def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int
     history = _batch_log(spark, log).filter(F.col("batch_id") < batch_id)
     this = batch.agg(F.sum("amount").cast("decimal(38,2)").alias("s"),
                      F.count("amount").alias("n"))
-    prior = history.agg(F.coalesce(F.sum("amount_sum"), F.lit(0)).alias("ps"),
-                        F.coalesce(F.sum("amount_n"), F.lit(0)).alias("pn"))
-    mean = this.crossJoin(prior).select(
-        mean_half_up(F.coalesce(F.col("s"), F.lit(0)) + F.col("ps"),
-                     F.col("n") + F.col("pn")).cast(amount_type).alias("_mean"))
+    # Scalar subqueries: each one-row aggregate is used as a value, no join.
+    total = (F.coalesce(this.select("s").scalar(), F.lit(0))
+             + history.agg(F.coalesce(F.sum("amount_sum"), F.lit(0))).scalar())
+    count = this.select("n").scalar() + history.agg(
+        F.coalesce(F.sum("amount_n"), F.lit(0))).scalar()
+    mean = mean_half_up(total, count).cast(amount_type)
     incoming = (batch.withColumn("complete_status", capitalize_first("complete_status"))
-                .crossJoin(F.broadcast(mean))
-                .withColumn("amount", F.coalesce(F.col("amount"), F.col("_mean")))
-                .drop("_mean")
+                .withColumn("amount", F.coalesce(F.col("amount"), mean))
                 .select("transaction_id", "customer_id", "amount", "complete_status",
                         F.col("transaction_date").alias("raw_date"),
                         F.lit(batch_id).cast("long").alias("batch_id")))

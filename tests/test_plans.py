@@ -1,6 +1,6 @@
 """Plan shapes: what Catalyst should make of the jobs.
 
-No job evaluates Python row by row or builds a Cartesian product; customer
+No job evaluates Python row by row or joins without keys; customer
 cleaning is one narrow stage; the gap analysis is a window, not a
 self-join, when no customer is hot; filters and column pruning reach the
 Parquet scan.
@@ -37,7 +37,8 @@ PLAIN_JOBS = (
 @pytest.mark.parametrize("name", PLAIN_JOBS)
 def test_no_python_and_no_cartesian(spark, data_root, name):
     text = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
-    for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas"):
+    for op in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "FlatMapGroupsInPandas",
+               "BroadcastNestedLoopJoin"):
         assert op not in text, (name, op)
 
 
