@@ -24,9 +24,10 @@ from shoplens.functions.expressions import mean_half_up
 from shoplens.operators.sequences import NEXT1, PREV1, PREV2, hot_keys, with_neighbours
 
 # A customer with at least this many transactions has its sequence split
-# into segments (see shoplens.operators.sequences).
+# into segments (see shoplens.operators.sequences); the session setting
+# below overrides it.
 HOT_ROWS = 100000
-
+HOT_ROWS_SETTING = "spark.shoplens.hotCustomerRows"
 
 ROW_ORDER = ("transaction_date", "transaction_id", "amount", "complete_status")
 
@@ -46,8 +47,6 @@ def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
     return Window.partitionBy(partition).orderBy(*row_order(df))
 
 
-HOT_ROWS_SETTING = "spark.shoplens.hotCustomerRows"
-
 
 def hot_rows_setting(spark) -> int:
     """The hot-customer threshold: the session setting, else ``HOT_ROWS``."""
