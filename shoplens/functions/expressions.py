@@ -100,7 +100,9 @@ def parse_date_rules(c: Column | str, rules=CUSTOMER_DATE_RULES) -> Column:
     text = F.trim(_col(c))
     out = None
     for selects, accepts, fmt in rules:
-        parsed = F.when(text.rlike(accepts), F.try_to_date(text, fmt))
+        date = F.try_to_date(text, fmt)
+        # Year 0000 has four digits but is no calendar year (1 BC); it is junk.
+        parsed = F.when(text.rlike(accepts) & (F.year(date) >= 1), date)
         out = F.when(text.rlike(selects), parsed) if out is None else out.when(
             text.rlike(selects), parsed)
     return out

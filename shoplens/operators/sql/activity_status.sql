@@ -23,13 +23,13 @@ WITH fixed AS (
 ), clean_transactions AS (
     SELECT i.transaction_id, i.customer_id, i.amount, i.complete_status,
            CASE WHEN regexp_full_match(d, '\d{2}-\d{2}-\d{4}')
-                    THEN CAST(try_strptime(d, '%m-%d-%Y') AS DATE)
+                    THEN (CASE WHEN year(try_strptime(d, '%m-%d-%Y')) >= 1 THEN CAST(try_strptime(d, '%m-%d-%Y') AS DATE) END)
                 WHEN strpos(d, '-') > 0 THEN
                     CASE WHEN regexp_full_match(d, '\d{4}-\d{1,2}-\d{1,2}')
-                         THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END
+                         THEN (CASE WHEN year(try_strptime(d, '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE) END) END
                 WHEN strpos(d, '/') > 0 THEN
                     CASE WHEN regexp_full_match(d, '\d{4}/\d{1,2}/\d{1,2}')
-                         THEN CAST(try_strptime(d, '%Y/%m/%d') AS DATE) END
+                         THEN (CASE WHEN year(try_strptime(d, '%Y/%m/%d')) >= 1 THEN CAST(try_strptime(d, '%Y/%m/%d') AS DATE) END) END
            END AS transaction_date
     FROM (SELECT i.*, trim(i.transaction_date, ' ') AS d FROM imputed i) i
     LEFT JOIN lowest l

@@ -7,11 +7,11 @@ WITH clean_customers AS (
            trim(phone, ' ') AS phone,
            CASE WHEN strpos(sd, '/') > 0 THEN
                     CASE WHEN regexp_full_match(sd, '\d{4}/\d{1,2}/\d{1,2}')
-                         THEN CAST(try_strptime(sd, '%Y/%m/%d') AS DATE) END
+                         THEN (CASE WHEN year(try_strptime(sd, '%Y/%m/%d')) >= 1 THEN CAST(try_strptime(sd, '%Y/%m/%d') AS DATE) END) END
                 WHEN regexp_full_match(sd, '\d{2}-\d{2}-\d{4}')
-                    THEN CAST(try_strptime(sd, '%d-%m-%Y') AS DATE)
+                    THEN (CASE WHEN year(try_strptime(sd, '%d-%m-%Y')) >= 1 THEN CAST(try_strptime(sd, '%d-%m-%Y') AS DATE) END)
                 WHEN regexp_full_match(sd, '\d{4}-\d{1,2}-\d{1,2}')
-                    THEN CAST(try_strptime(sd, '%Y-%m-%d') AS DATE)
+                    THEN (CASE WHEN year(try_strptime(sd, '%Y-%m-%d')) >= 1 THEN CAST(try_strptime(sd, '%Y-%m-%d') AS DATE) END)
            END AS signup_date,
            tier
     FROM (SELECT *,

@@ -45,3 +45,9 @@ def test_date_rules(spark):
     literal = ((r"(?s)\A.*-.*\z", r"\A\d{4}-\d{1,2}-\d{1,2}\z", "yyyy-M-d"),
                (r"\A\d{2}-\d{2}-\d{4}\z", r"\A\d{2}-\d{2}-\d{4}\z", "M-d-yyyy"))
     assert C.parse_transaction_date(df, "d", rules=literal).first().clean_date is None
+
+
+def test_year_zero_is_not_a_date(spark):
+    df = spark.createDataFrame([("0000-01-01",), ("01-01-0000",), ("0001-01-01",)], "d string")
+    got = [r.clean_date for r in C.parse_transaction_date(df, "d").collect()]
+    assert got == [None, None, D(1, 1, 1)]
