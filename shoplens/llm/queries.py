@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (bpe, exact_duplicates, mixing, near_duplicates, repeated_passages,
-               token_counts)
+from . import (bpe, exact_duplicates, mixing, near_duplicates, personal_data,
+               quality, repeated_passages, token_counts, toxicity)
 
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.7
 
 
 def tokenizer_path(name: str) -> str:
@@ -65,3 +66,54 @@ def documents_in_mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every document in an order that mixes the sources by weight."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs)
+
+
+def _held_out() -> Column:
+    """One document in three is never used to fit a model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of them."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = quality.fit_quality(docs, labels.filter(~_held_out()))
+    return _judged(quality.score_quality(docs, model), 0.5)
+
+
+def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Toxicity model learned from the labels of two thirds of the documents."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return toxicity.fit_toxicity(docs, labels.filter(~_held_out()))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    model = fitted_toxicity(spark, data_dir)
+    return _judged(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model),
+                   TOXIC_SCORE)
+
+
+def _written_spans(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+    kinds = F.create_map(*(F.lit(x) for i, k in enumerate(personal_data.KINDS) for x in (k, i)))
+    merged = F.array_sort(
+        F.concat("strict", "added"),
+        lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+        .otherwise(F.signum(kinds[a["kind"]] - kinds[b["kind"]])).cast("int"))
+    found = found.withColumn("_kinds", F.col("strict.kind"))
+    counts = [(F.size("_kinds") - F.size(F.array_remove("_kinds", k))).cast("long").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, _sha256(_written_spans(F.col("strict"))).alias("base_sha256"),
+                        _written_spans(merged).alias("spans"))
