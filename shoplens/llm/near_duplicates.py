@@ -185,7 +185,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = clusters.join(sizes, "root").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     texts = docs.select(key.alias("node"), F.col(text_col).cast("string").alias("text"))
-    placed = texts.join(members, "node").withColumn(
+    # Texts always move to their clusters in a shuffle: the members grow with the corpus.
+    placed = texts.join(members.hint("shuffle_merge"), "node").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("node", "text", "root", "block",
                            F.least("block", "other").alias("low"),
