@@ -158,7 +158,7 @@ def fit_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     found = map_texts(chosen, start, "rows array<array<double>>", id_col, text_col)
     rows = found.select(F.explode("rows").alias("row")).limit(sample_candidates).collect()
-    table = np.array([r.row for r in rows]).reshape(len(rows), -1)
+    table = np.array([r.row for r in rows])
     if len(table) < 30 or len(np.unique(table[:, 0])) < 2:
         return PersonalDataModel()
     held = np.arange(len(table)) % 3 == 1

@@ -105,7 +105,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
         return lambda texts: [pa.array(list(text_statistics(texts)), pa.list_(pa.float64()))]
     sample = labelled_texts(docs, labels, label_col, sample_rows, id_col, text_col)
     rows = map_texts(sample, start, "x array<double>", "_label", "_text").collect()
-    x = np.array([r.x for r in rows]).reshape(len(rows), -1)
+    if not rows:
+        return QuadraticDiscriminant(())
+    x = np.array([r.x for r in rows])
     return QuadraticDiscriminant.fit(x, np.array([r[0] for r in rows]))
 
 

@@ -76,8 +76,9 @@ def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
     """
     owner, slots = _distinct_terms(texts)
     inside = lexicon[slots]
-    known = np.bincount(owner[inside], minlength=len(texts)) > 0
-    keep = inside | ~known[owner]  # a text without any such term uses all its terms
+    few = 8 * np.bincount(owner[inside], minlength=len(texts)) < np.bincount(
+        owner, minlength=len(texts))
+    keep = inside | few[owner]  # a text with hardly any such term uses all its terms
     owner, numbers = owner[keep], mix(slots[keep].astype(np.uint64) + np.uint64(1))
     terms = np.bincount(owner, minlength=len(texts))
     levels = np.maximum(LEAST_LEVEL, np.ceil(np.log2(np.maximum(terms, 1)))).astype(np.int64)
