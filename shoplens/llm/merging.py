@@ -127,7 +127,7 @@ class PieceCache:
     The cache starts anew when it is full, so its size is bounded.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __init__(self, merges: Merges):
         self.merges = merges

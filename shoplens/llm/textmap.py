@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 400_000
 BASE = 0x9E3779B97F4A7C15 | 1
 
 

@@ -28,7 +28,7 @@ CONTEXT_WORDS = 4
 REPORTING = frozenset("called calling said says word words term quote quoted wrote slur insult"
                       .split())
 QUOTE_MARKS = {ord(c): ' " ' for c in '"“”„«»'}
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
