@@ -20,7 +20,7 @@ BLOCK_DOCS = 100
 CYCLE = 1000  # weights are rounded to thousandths
 MAX_SOURCES = 250
 FLATTENING = 0.7
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 
 def shares(weights: np.ndarray, cycle: int = CYCLE) -> np.ndarray:
