@@ -19,6 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def int_div(a: Column, b: Column) -> Column:
+    """Exact quotient of two whole numbers, truncated toward zero; NULL when ``b`` is 0.
+
+    Plain decimal division rounds to a few places first, which can push a
+    quotient such as 5,999,999 / 3,000,000 up to the next whole number.
+    """
+    a, b = a.cast("decimal(38,0)"), F.nullif(b.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return ((a - a % b) / b).cast("decimal(38,0)")
+
+
 def int_mean(c: Column | str) -> Column:
     """Aggregate: mean of an integer column truncated toward zero.
 
@@ -27,12 +37,12 @@ def int_mean(c: Column | str) -> Column:
     skipped; an all-NULL group gives NULL.
     """
     c = _col(c)
-    return (F.sum(c).cast("decimal(38,0)") / F.count(c)).cast("long")
+    return int_div(F.sum(c), F.count(c)).cast("long")
 
 
 def int_mean_of(total: Column, count: Column) -> Column:
     """Truncated integer mean from an already computed sum and count."""
-    return F.when(count > 0, (total.cast("decimal(38,0)") / count).cast("long"))
+    return F.when(count > 0, int_div(total, count).cast("long"))
 
 
 def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
@@ -44,7 +54,7 @@ def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
     """
     units = (total * (10 ** scale)).cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(units) * 2 + n) / (n * 2))
+    magnitude = int_div(F.abs(units) * 2 + n, n * 2)
     rounded = F.when(units < 0, -magnitude).otherwise(magnitude)
     return F.when(count > 0, (rounded.cast("decimal(38,0)") / (10 ** scale))
                   .cast(f"decimal(38,{scale})"))
@@ -117,7 +127,7 @@ def percent_text(part: Column | str, whole: Column | str) -> Column:
     """
     part, whole = _col(part).cast("decimal(38,0)"), _col(whole).cast("decimal(38,0)")
     scaled = part * 10000
-    magnitude = F.floor((F.abs(scaled) * 2 + F.abs(whole)) / (F.abs(whole) * 2))
+    magnitude = int_div(F.abs(scaled) * 2 + F.abs(whole), F.abs(whole) * 2)
     hundredths = F.when(whole != 0, F.when((scaled < 0) != (whole < 0), -magnitude)
                         .otherwise(magnitude))
     text = (hundredths.cast("decimal(38,0)") / 100).cast("decimal(38,2)").cast("string")
