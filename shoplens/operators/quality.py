@@ -23,7 +23,11 @@ def _known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
 
 def fact_quarantine(sales: DataFrame, products: DataFrame, customers: DataFrame
                     ) -> DataFrame:
-    """Every failing fact row once per failed check, tagged ``check_name``."""
+    """Failing fact rows, tagged ``check_name``, with the number of rows they stand for.
+
+    A row is there once per failed check with ``copies`` 1. A repeated line is
+    there once for its repeats, ``copies`` of them, however many there are.
+    """
     cols = sales.columns
     tagged = (sales
               .join(_known_keys(products, "product_key", "_known_p"), "product_key", "left")
@@ -40,19 +44,16 @@ def fact_quarantine(sales: DataFrame, products: DataFrame, customers: DataFrame
     failed = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
                       lambda x: x.isNotNull())
     row_checks = (tagged.select(*cols, F.explode(failed).alias("check_name"))
-                  .select("check_name", *cols))
-    repeats = (sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") > 1)
-               .select(F.lit("repeated_line").alias("check_name"), *cols,
-                       F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int")))
-                       .alias("_copy"))
-               .drop("_copy"))
+                  .select("check_name", *cols, F.lit(1).cast("long").alias("copies")))
+    repeats = (sales.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("copies"))
+               .filter(F.col("copies") > 0)
+               .select(F.lit("repeated_line").alias("check_name"), *cols, "copies"))
     return row_checks.unionByName(repeats)
 
 
 def check_counts(quarantine: DataFrame) -> DataFrame:
     """Failing rows per check, all checks present (0 when none fail)."""
-    counts = quarantine.groupBy("check_name").agg(F.count(F.lit(1)).alias("rows"))
+    counts = quarantine.groupBy("check_name").agg(F.sum("copies").alias("rows"))
     names = quarantine.sparkSession.createDataFrame([(n,) for n in FACT_CHECKS],
                                                     "check_name string")
     return (names.join(counts, "check_name", "left")

@@ -33,7 +33,9 @@ def save(df: DataFrame, target: str, partition_by: list[str] | None = None) -> D
         writer.parquet(target)
     else:
         writer.format("parquet").saveAsTable(target)
-    return load(spark, target)
+        return load(spark, target)
+    # With the known schema an empty partitioned result can be read back too.
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def load(spark: SparkSession, target: str) -> DataFrame:

@@ -36,7 +36,9 @@ def test_fact_checks_and_quarantine(spark):
     counts = dict(quality.check_counts(q).collect())
     assert counts == {"no_order_date": 1, "orphan_product": 2, "orphan_customer": 2,
                       "amount_mismatch": 1, "missing_amount": 2, "repeated_line": 2}
-    tagged = Counter((r.check_name, r.order_number) for r in q.collect())
+    tagged = Counter()
+    for r in q.collect():
+        tagged[r.check_name, r.order_number] += r.copies
     assert tagged[("repeated_line", "SO1")] == 2 and tagged[("amount_mismatch", "SO2")] == 1
 
 
