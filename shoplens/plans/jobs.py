@@ -2,7 +2,7 @@
 
 A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that must
 persist a result (cleaned tables, quarantines, merges) write it below
-``out_dir`` -- by default a folder in the shared work area named after the
+``out_dir`` -- by default a folder in the warehouse named after the
 data folder -- and return the written data, so a rerun overwrites rather
 than appends.
 """
@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import churn, cleansing, merge, quality, sales, transactions
-from shoplens.session import work_path
+from shoplens.session import output_path
 from shoplens.sources.sinks import save
 from shoplens.sources.tables import Tables
 
@@ -22,7 +22,7 @@ from shoplens.sources.tables import Tables
 def default_out_dir(spark: SparkSession, data_dir: str) -> str:
     """Output folder for one data folder, stable across reruns."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "shoplens-output", tag)
+    return output_path(spark, "shoplens-output", tag)
 
 
 def _out(spark, data_dir, out_dir, name):

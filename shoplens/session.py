@@ -63,6 +63,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, *parts])
 
 
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the warehouse folder, the same in every session that uses it."""
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), *parts])
+
+
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared work folder."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")

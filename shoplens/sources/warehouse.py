@@ -39,9 +39,17 @@ def reset_warehouse(spark: SparkSession, db: str, location: str | None = None) -
 
 
 def create_star_schema(spark: SparkSession, db: str = "gold") -> None:
-    """Create the three empty typed tables in ``db``."""
+    """Create the three empty typed tables in ``db``.
+
+    Each has a fixed folder below the database's. What an earlier session left
+    there is overwritten, so a load can be repeated in any session.
+    """
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
     for name, ddl in STAR_SCHEMA.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({ddl}) USING parquet")
+        table = f"`{db}`.`{name}`"
+        if not spark.catalog.tableExists(f"{db}.{name}"):
+            spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{root}/{name}'")
+            reload_table(spark.createDataFrame([], ddl), table)
 
 
 def load_csv(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",",
