@@ -179,20 +179,16 @@ def category_yearly_share(sales: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The monthly trend split by product category.
 
-    Lines are first collapsed to (month, product, customer), which keeps
-    the exact distinct count possible after the join and shrinks the join
-    input. ``share_of_month`` is the category's share of the month's sales.
+    Lines get their category first, so that the only grouping is by month,
+    category and customer. ``share_of_month`` is the category's share of the
+    month's sales.
     """
-    per = (_dated(sales)
-           .groupBy(F.year("order_date").alias("order_year"),
-                    F.month("order_date").alias("order_month"),
-                    "product_key", "customer_key")
-           .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
-    joined = per.join(products.select("product_key", "category"), "product_key", "left")
-    cat = (joined.groupBy("order_year", "order_month", "category")
-           .agg(F.sum("s").cast("long").alias("total_sales"),
+    joined = _dated(sales).join(products.select("product_key", "category"), "product_key", "left")
+    cat = (joined.groupBy(F.year("order_date").alias("order_year"),
+                          F.month("order_date").alias("order_month"), "category")
+           .agg(F.sum("sales_amount").cast("long").alias("total_sales"),
                 F.count_distinct("customer_key").alias("total_customers"),
-                F.sum("q").cast("long").alias("total_quantity")))
+                F.sum("quantity").cast("long").alias("total_quantity")))
     month = Window.partitionBy("order_year", "order_month")
     month_total = F.sum("total_sales").over(month)
     return (cat.withColumn(

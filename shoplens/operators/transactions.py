@@ -235,13 +235,18 @@ def customer_activity_profile(customers: DataFrame, txns: DataFrame, gaps: DataF
 
 def irregular_activity_share(customers: DataFrame, gaps: DataFrame,
                              max_gap_days: int = 30) -> DataFrame:
-    """Per tier and year of the later transaction: gaps, irregular gaps, share."""
+    """Per tier and year of the later transaction: gaps, irregular gaps, share.
+
+    Gaps are counted per customer and year before the tier is joined.
+    """
     tiers = customer_tier(customers)
-    dated = gaps.filter(F.col("next_txn").isNotNull())
-    return (dated.join(tiers, "customer_id", "left")
-            .groupBy("tier", F.year("next_txn").alias("gap_year"))
-            .agg(F.count(F.lit(1)).alias("gaps"),
-                 F.count(F.when(F.col("days_between") > max_gap_days, 1)).alias("irregular"))
+    counted = (gaps.filter(F.col("next_txn").isNotNull())
+               .groupBy("customer_id", F.year("next_txn").alias("gap_year"))
+               .agg(F.count(F.lit(1)).alias("gaps"),
+                    F.count(F.when(F.col("days_between") > max_gap_days, 1)).alias("irregular")))
+    return (counted.join(tiers, "customer_id", "left")
+            .groupBy("tier", "gap_year")
+            .agg(F.sum("gaps").alias("gaps"), F.sum("irregular").alias("irregular"))
             .withColumn("irregular_share",
                         F.col("irregular").cast("double") / F.col("gaps").cast("double"))
             .orderBy("tier", "gap_year"))

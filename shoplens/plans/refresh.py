@@ -67,6 +67,8 @@ def nightly_refresh(spark: SparkSession, data_dir: str, exports: dict[str, str],
         "clean_transactions": writer("clean_transactions", lambda: cleansing.clean_transactions(
             read_table(spark, data_dir, "transactions_raw"))),
     }, parallel))
+    save(cleansing.duplicate_transactions_report(read_table(spark, data_dir, "transactions_raw")),
+         f"{out}/duplicate_transactions_report")  # a side output, not counted below
     customers, txns = written["clean_customers"], written["clean_transactions"]
     palette = read_table(spark, data_dir, "palette")
 
