@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from .textmap import chunks, mix, plain_words, word_hashes
 
 SLOT_BITS = 20
 PARTS = 256  # the frequency array travels in this many parts
+TASKS_PER_SUM = 64  # tasks whose frequencies are added up first
 LOW, HIGH = 0.001, 0.1  # band of document frequencies, as shares of all documents
 LEXICONS = 32
 LEAST_LEVEL = 5
@@ -44,22 +46,33 @@ def term_lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high
             for a, b in chunks(texts):
                 total += np.bincount(_distinct_terms(texts[a:b])[1], minlength=len(total))
         parts = [p.astype("<i8").tobytes() for p in np.split(total, PARTS)]
+        near = TaskContext.get().partitionId() // TASKS_PER_SUM
         yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()),
+                                          "near": pa.array([near] * PARTS, pa.int32()),
                                           "counts": pa.array(parts, pa.binary())})
 
     documents = docs.count()
 
-    def add(table: pa.Table) -> pa.Table:
+    def add(table: pa.Table) -> np.ndarray:
         total = np.zeros((1 << SLOT_BITS) // PARTS, np.int64)
         for counts in table.column("counts"):
             total += np.frombuffer(counts.as_py(), "<i8")
+        return total
+
+    def add_near(table: pa.Table) -> pa.Table:
+        return pa.table({"part": table.column("part")[:1],
+                         "counts": pa.array([add(table).tobytes()], pa.binary())})
+
+    def choose(table: pa.Table) -> pa.Table:
+        total = add(table)
         flags = (total >= low * documents) & (total <= high * documents) & (total > 0)
         return pa.table({"part": table.column("part")[:1],
                          "flags": pa.array([np.packbits(flags).tobytes()], pa.binary())})
 
     counted = docs.select(F.col(text_col).cast("string")).mapInArrow(
-        count, "part int, counts binary")
-    rows = counted.groupBy("part").applyInArrow(add, "part int, flags binary").collect()
+        count, "part int, near int, counts binary")
+    summed = counted.groupBy("part", "near").applyInArrow(add_near, "part int, counts binary")
+    rows = summed.groupBy("part").applyInArrow(choose, "part int, flags binary").collect()
     lexicon = np.zeros((PARTS, (1 << SLOT_BITS) // PARTS), bool)
     for part, flags in rows:
         lexicon[part] = np.unpackbits(np.frombuffer(flags, np.uint8)).astype(bool)
