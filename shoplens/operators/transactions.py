@@ -5,10 +5,9 @@ first, then by transaction id (then amount and status, for repeated ids),
 so that same-day rows have one defined order.
 
 Scale notes. Neighbouring rows (gaps, previous amount, moving average)
-come from :func:`shoplens.operators.sequences.with_neighbours`: ordinary
-customers are windowed per customer, while a customer with at least
-``HOT_ROWS`` transactions is split into date and id-range segments that
-run in parallel. Rank within tier spreads each tier over many tasks with
+come from :mod:`shoplens.operators.sequences`, which splits a customer with
+at least ``HOT_ROWS`` transactions into segments that run in parallel.
+Rank within tier spreads each tier over many tasks with
 :func:`dense_rank_by_ranges`, which ranks within value ranges and adds
 per-range offsets.
 Aggregates (spend, profile, shares) are computed per customer before any
@@ -21,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import mean_half_up
-from shoplens.operators.sequences import NEXT1, PREV1, PREV2, hot_keys, with_neighbours
+from shoplens.operators.sequences import (NEXT, hot_keys, in_segments, previous,
+                                          with_neighbours)
 
 # A customer with at least this many transactions has its sequence split
 # into segments (see shoplens.operators.sequences); the session setting
@@ -42,43 +42,38 @@ def row_order(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ROW_ORDER if c in df.columns]
 
 
-def customer_order(df: DataFrame, partition: str = "customer_id") -> Window:
-    """Window over a customer's rows in :func:`row_order`."""
-    return Window.partitionBy(partition).orderBy(*row_order(df))
-
-
-
 def hot_rows_setting(spark) -> int:
     """The hot-customer threshold: the session setting, else ``HOT_ROWS``."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
 
 
 def hot_customers(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
-    """Customers with at least ``hot_rows`` rows in ``raw`` (bounded list).
+    """Customers with at least ``hot_rows`` rows in ``raw``, as :func:`hot_keys` gives them.
 
-    Counting on the raw feed reads one column and needs no cleaning; since
+    Counting on the raw feed reads two columns and needs no cleaning; since
     cleaning only removes rows, every customer hot after cleaning is in it.
     The threshold defaults to the session's ``spark.shoplens.hotCustomerRows``.
     """
     hot_rows = hot_rows_setting(raw.sparkSession) if hot_rows is None else hot_rows
-    return hot_keys(raw.select("customer_id"), "customer_id", hot_rows)
+    return hot_keys(raw, "customer_id", hot_rows)
+
+
+def _sequences(txns: DataFrame, hot: DataFrame | None) -> DataFrame:
+    return in_segments(txns, "customer_id", hot_customers(txns) if hot is None else hot)
 
 
-def transaction_gaps(txns: DataFrame, hot_rows: int = HOT_ROWS,
-                     hot: DataFrame | None = None) -> DataFrame:
+def transaction_gaps(txns: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Days between each customer's consecutive transactions.
 
     A customer with n rows gives n-1 pairs, pairs with NULL dates included;
-    rows without a customer give none. The next row comes from
-    :func:`with_neighbours` (a ``lead`` that splits hot customers) instead of
-    a self-join on adjacent row numbers.
+    rows without a customer give none. ``hot`` may give the result of
+    :func:`hot_customers` on the raw feed, here and below.
     """
     known = txns.filter(F.col("customer_id").isNotNull())
-    rows = with_neighbours(known, "customer_id", row_order(known), ["transaction_date"],
-                           hot_rows, hot=hot)
-    return (rows.filter(F.col(NEXT1).isNotNull())
+    rows = with_neighbours(_sequences(known, hot), row_order(known), ["transaction_date"])
+    return (rows.filter(F.col(NEXT).isNotNull())
             .select("customer_id", F.col("transaction_date").alias("current_txn"),
-                    F.col(f"{NEXT1}.transaction_date").alias("next_txn"))
+                    F.col(f"{NEXT}.transaction_date").alias("next_txn"))
             .withColumn("days_between", F.datediff("next_txn", "current_txn")))
 
 
@@ -93,42 +88,31 @@ def activity_status(gaps: DataFrame, max_gap_days: int = 30) -> DataFrame:
                        churn_status(F.col("days_between"), max_gap_days).alias("churn_status"))
 
 
-def period_over_period(txns: DataFrame, hot_rows: int = HOT_ROWS,
-                       hot: DataFrame | None = None) -> DataFrame:
+def period_over_period(txns: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Previous amount of the same customer and the change from it."""
-    rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows, hot=hot)
+    rows = with_neighbours(_sequences(txns, hot), row_order(txns), ["amount"])
     return (rows.select("transaction_id", "customer_id", "transaction_date", "amount",
-                        F.col(f"{PREV1}.amount").alias("prev_amount"))
+                        F.col(f"{previous(1)}.amount").alias("prev_amount"))
             .withColumn("change_amount", F.col("amount") - F.col("prev_amount"))
             .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 
-def moving_average(txns: DataFrame, n: int = 3, scale: int = 2,
-                   name: str = "moving_avg_3", hot_rows: int = HOT_ROWS,
+def moving_average(txns: DataFrame, n: int = 3, scale: int = 2, name: str = "moving_avg_3",
                    hot: DataFrame | None = None) -> DataFrame:
     """Mean of the non-NULL amounts among this row and the n-1 before it.
 
     A NULL amount takes a slot but is not averaged. The mean is rounded
-    half up to ``scale`` places, exactly. Up to three rows the earlier rows
-    come from :func:`with_neighbours`; longer frames use a window.
+    half up to ``scale`` places, exactly.
     """
     amount_type = txns.schema["amount"].dataType
     out_type = f"decimal({getattr(amount_type, 'precision', 12) + 4},{scale})"
-    if n <= 3:
-        rows = with_neighbours(txns, "customer_id", row_order(txns), ["amount"], hot_rows,
-                               hot=hot)
-        frame = [F.col("amount"), F.col(f"{PREV1}.amount"), F.col(f"{PREV2}.amount")][:n]
-        total = F.aggregate(F.array(*[F.coalesce(a, F.lit(0)).cast("decimal(38,2)")
-                                      for a in frame]), F.lit(0).cast("decimal(38,2)"),
-                            lambda acc, x: acc + x)
-        count = sum((a.isNotNull().cast("int") for a in frame), F.lit(0))
-        avg = mean_half_up(total, count, scale)
-    else:
-        rows = txns
-        w = customer_order(txns).rowsBetween(-(n - 1), Window.currentRow)
-        avg = mean_half_up(F.sum("amount").over(w), F.count("amount").over(w), scale)
+    rows = with_neighbours(_sequences(txns, hot), row_order(txns), ["amount"], before=n - 1)
+    frame = [F.col("amount"), *[F.col(f"{previous(i)}.amount") for i in range(1, n)]]
+    total = F.aggregate(F.array(*[F.coalesce(a, F.lit(0)).cast("decimal(38,2)") for a in frame]),
+                        F.lit(0).cast("decimal(38,2)"), lambda acc, x: acc + x)
+    count = sum((a.isNotNull().cast("int") for a in frame), F.lit(0))
     return (rows.select("transaction_id", "customer_id", "transaction_date", "amount",
-                        avg.cast(out_type).alias(name))
+                        mean_half_up(total, count, scale).cast(out_type).alias(name))
             .orderBy(F.col("customer_id").asc_nulls_first(), *row_order(txns)))
 
 

@@ -71,6 +71,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, exports: dict[str, str],
          f"{out}/duplicate_transactions_report")  # a side output, not counted below
     customers, txns = written["clean_customers"], written["clean_transactions"]
     palette = read_table(spark, data_dir, "palette")
+    hot = transactions.hot_customers(txns)
 
     written.update(_run_phase({
         "monthly_sales_trend": writer("monthly_sales_trend",
@@ -87,13 +88,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, exports: dict[str, str],
         "monthly_category_sales": writer("monthly_category_sales",
                                          lambda: sales.monthly_category_sales(fact, products)),
         "transaction_gaps": writer("transaction_gaps",
-                                   lambda: transactions.transaction_gaps(txns)),
+                                   lambda: transactions.transaction_gaps(txns, hot)),
         "tier_spend_rank": writer("tier_spend_rank",
                                   lambda: transactions.tier_spend_rank(customers, txns)),
         "period_over_period": writer("period_over_period",
-                                     lambda: transactions.period_over_period(txns)),
+                                     lambda: transactions.period_over_period(txns, hot)),
         "moving_average_3": writer("moving_average_3",
-                                   lambda: transactions.moving_average(txns, 3)),
+                                   lambda: transactions.moving_average(txns, 3, hot=hot)),
         "bubble_dataset": lambda: build_charts(spark, reports_folder, palette, out),
     }, parallel))
 

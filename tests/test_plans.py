@@ -49,13 +49,20 @@ def test_customer_cleaning_is_narrow(spark, data_root):
     assert "Exchange" not in text
 
 
+def final_plan(df) -> str:
+    """The plan that adaptive execution ended up running."""
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in text
+    return text.split("\n+- == Initial Plan ==")[0]
+
+
 def test_gaps_are_a_window_not_a_join(spark, data_root):
-    text = plan(jobs.transaction_gaps(spark, f"{data_root}/sf0.001"))
-    assert "Window" in text
-    window_part = text.split("== Physical Plan ==")[1]
+    gaps = final_plan(jobs.transaction_gaps(spark, f"{data_root}/sf0.001"))
+    assert gaps.count("Window [") == 1
     # The joins below the window belong to transaction cleaning (mean and repeats).
-    assert window_part.count("Join") == plan(jobs._clean_txns(
-        spark, f"{data_root}/sf0.001")).split("== Physical Plan ==")[1].count("Join")
+    cleaning = final_plan(jobs._clean_txns(spark, f"{data_root}/sf0.001"))
+    assert gaps.count("Join") == cleaning.count("Join") > 0
 
 
 def test_pushdown_and_pruning(spark, data_root):
