@@ -150,3 +150,69 @@ def test_approx_distinct_within_bounds(spark, data_root):
                 assert r.approx_customers == exact
             else:
                 assert abs(r.approx_customers - exact) <= 0.05 * exact
+
+
+def test_running_sales_by_month(star):
+    facts, _, _ = star
+    # Mean prices of the months: 3950, 60, 1025 (from 1025.5) and 2.
+    assert [tuple(r) for r in S.running_sales(facts, "month").collect()] == [
+        (D(2022, 1, 1), 7900, 7900, 3950), (D(2022, 6, 1), 200, 8100, 2005),
+        (D(2023, 1, 1), 2101, 10201, 1678), (D(2023, 3, 1), 400, 10601, 1259)]
+
+
+def test_category_yearly_share(star):
+    facts, products, _ = star
+    out = S.category_yearly_share(facts, products)
+    assert rows(out, ["order_year", "category", "total_sales", "percentage_of_total"]) == [
+        (2022, None, 100, "1.23%"), (2022, "Accessories", 100, "1.23%"),
+        (2022, "Bikes", 7900, "97.53%"),
+        (2023, None, 400, "15.99%"), (2023, "Accessories", 100, "4%"),
+        (2023, "Bikes", 2001, "80.01%")]
+
+
+def test_sales_star_view_keeps_every_line(spark):
+    facts = spark.createDataFrame([("SO1", 1, 1, D(2022, 1, 31), 30, 1, 30),
+                                   ("SO2", 9, None, None, 5, 1, 5)], FACT_SCHEMA)
+    products = spark.createDataFrame(
+        [(1, "Bike", "Bikes", "Road", 10), (1, "Bike 2", "Bikes", None, 11)],
+        "product_key bigint, product_name string, category string, subcategory string, cost int")
+    customers = spark.createDataFrame([(1, "France"), (None, "Nowhere")],
+                                      "customer_key bigint, country string")
+    line = ("SO1", 1, 1, D(2022, 1, 31), 30, 1, 30)
+    assert rows(S.sales_star_view(facts, products, customers)) == [
+        (*line, "Bike", "Bikes", "Road", 10, "France"),
+        (*line, "Bike 2", "Bikes", None, 11, "France"),
+        ("SO2", 9, None, None, 5, 1, 5, None, None, None, None, None)]
+
+
+def test_customer_cohort_retention(spark):
+    facts = spark.createDataFrame(
+        [(1, D(2022, 1, 31)), (1, D(2022, 2, 1)), (1, D(2022, 2, 2)), (2, D(2022, 1, 5)),
+         (3, D(2022, 2, 9)), (3, None), (None, D(2022, 1, 1))],
+        "customer_key bigint, order_date date")
+    assert rows(S.customer_cohort_retention(facts), [
+        "cohort_month", "months_since", "active_customers", "cohort_size", "retention"]) == [
+        (D(2022, 1, 1), 0, 2, 2, 1.0), (D(2022, 1, 1), 1, 1, 2, 0.5),
+        (D(2022, 2, 1), 0, 1, 1, 1.0)]
+
+
+def test_shipping_performance(spark):
+    due = D(2022, 1, 10)
+    facts = spark.createDataFrame(
+        [(D(2022, 1, 1), D(2022, 1, 3), due), (D(2022, 1, 5), D(2022, 1, 20), due),
+         (D(2022, 1, 6), None, due), (D(2022, 1, 7), D(2022, 1, 2), due),
+         (D(2022, 2, 1), None, None), (None, D(2022, 1, 2), due)],
+        "order_date date, shipping_date date, due_date date")
+    assert [tuple(r) for r in S.shipping_performance(facts).collect()] == [
+        (2022, 1, 4, 2, 8.5, 15, 1, 1, 1), (2022, 2, 1, 0, None, None, 0, 1, 0)]
+
+
+def test_rank_error_of_spend_quantiles(spark):
+    """Spends are a permutation of 0 to 50,020, so a value is its own rank."""
+    n, accuracy = 50_021, 1000
+    spending = spark.range(n).selectExpr(
+        "id AS customer_key", f"id * 7919 % {n} AS total_spend", "0 AS life_span_month")
+    found = S.approx_spend_quantiles(spending, accuracy=accuracy).collect()
+    assert [r["quantile"] for r in found] == list(S.DECILES)
+    for r in found:
+        assert abs(r["spend"] - r["quantile"] * n) <= n / accuracy + 1
