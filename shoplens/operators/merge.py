@@ -1,10 +1,8 @@
-"""Upserts into keyed Parquet tables.
+"""Upserts into keyed tables and merges of transaction batches.
 
-Plain Parquet has no ``MERGE``; an upsert is expressed as: one source row
-per key, the target's rows whose key is not in the source (anti-join),
-then the union. The result is checkpointed before it overwrites the
-target, since a Parquet folder cannot be overwritten while the plan still
-reads it.
+Targets are bucketed tables (:mod:`shoplens.sources.buckets`): a merge reads and
+rewrites only the buckets that its rows fall into, and takes effect at once when
+all of them are written.
 """
 
 from __future__ import annotations
@@ -19,8 +17,8 @@ from shoplens.functions.expressions import (
     parse_date_rules,
 )
 from shoplens.operators.cleansing import dedup_keep_lowest
-from shoplens.session import checkpoint_dir
-from shoplens.sources.sinks import exists, load, save
+from shoplens.sources.buckets import read_buckets, replace_buckets, touched_buckets
+from shoplens.sources.sinks import exists, save
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -36,38 +34,43 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
             .select(*df.columns))
 
 
-def upsert(spark: SparkSession, source: DataFrame, target: str, key: str) -> DataFrame:
-    """Merge ``source`` into ``target`` by ``key`` and return the new target.
+def upsert(spark: SparkSession, source: DataFrame, target: str, key: str,
+           buckets: int = 64) -> DataFrame:
+    """Merge ``source`` into the table folder ``target`` by ``key`` and return the new table.
 
     Matched keys take the source row, unmatched target rows stay, new keys
-    are inserted. A missing target starts empty.
+    are inserted. A missing target starts empty. Rows are spread over ``buckets``
+    by a hash of the key; choose the number before the first merge and keep it.
     """
     incoming = one_row_per_key(source, key)
-    if exists(spark, target):
-        kept = load(spark, target).join(incoming.select(key), key, "left_anti")
-        merged = kept.select(*incoming.columns).unionByName(incoming)
-    else:
-        merged = incoming
-    checkpoint_dir(spark)
-    return save(merged.checkpoint(eager=True), target)
+    placed = incoming.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    touched = touched_buckets(placed)
+    old = read_buckets(spark, target, incoming.schema, touched)
+    kept = (old.join(incoming.select(key), key, "left_anti")
+            .withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))))
+    replace_buckets(kept.unionByName(placed), target, touched)
+    return read_buckets(spark, target, incoming.schema)
 
 
 # ---------------------------------------------------------------------------
 # Incremental transaction cleaning
 
-MERGED_COLUMNS = ("transaction_id", "customer_id", "amount", "complete_status",
-                  "transaction_date", "raw_date", "batch_id")
+MERGED_SCHEMA = ("transaction_id bigint, customer_id bigint, amount {amount}, "
+                 "complete_status string, transaction_date date, raw_date string, "
+                 "batch_id bigint")
+LOG_SCHEMA = "batch_id long, amount_sum decimal(38,2), amount_n long"
 
 
-def _batch_log(spark: SparkSession, log: str) -> DataFrame:
+def batch_log(spark: SparkSession, log: str) -> DataFrame:
+    """Per merged batch: its id and the sum and number of its known amounts."""
     if exists(spark, log):
-        return load(spark, log)
-    return spark.createDataFrame([], "batch_id long, amount_sum decimal(38,2), amount_n long")
+        return spark.read.schema(LOG_SCHEMA).parquet(log)
+    return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                             target: str, log: str) -> DataFrame:
-    """Clean one batch of raw transactions and merge it into ``target``.
+    """Clean one batch of raw transactions and merge it into the table folder ``target``.
 
     * Status case is fixed as in full cleaning.
     * A NULL amount takes the mean of all non-NULL amounts received so far
@@ -78,46 +81,54 @@ def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int
       came from, so a late row with a smaller id retracts a survivor.
     * Dates are parsed as in full cleaning.
 
-    Only the keys present in the batch are re-evaluated. Target rows carry
-    their batch id: merging a batch again first drops that batch's rows, so
-    a retry after a stop adds nothing twice. Returns the merged table.
+    The table is split by transaction month (undated rows apart). Repeats share
+    their date text and thus their month, so a batch rewrites only the months it
+    has rows for. Target rows carry their batch id: merging a batch again first
+    drops that batch's rows, so a retry after a stop adds nothing twice. Returns
+    the merged table.
     """
     amount_type = batch.schema["amount"].dataType.simpleString()
-    history = _batch_log(spark, log).filter(F.col("batch_id") < batch_id)
-    this = batch.agg(F.sum("amount").cast("decimal(38,2)").alias("s"),
-                     F.count("amount").alias("n"))
-    # Scalar subqueries: each one-row aggregate is used as a value, no join.
-    total = (F.coalesce(this.select("s").scalar(), F.lit(0))
-             + history.agg(F.coalesce(F.sum("amount_sum"), F.lit(0))).scalar())
-    count = this.select("n").scalar() + history.agg(
-        F.coalesce(F.sum("amount_n"), F.lit(0))).scalar()
-    mean = mean_half_up(total, count).cast(amount_type)
+    history = batch_log(spark, log).filter(F.col("batch_id") < batch_id)
+    this = batch.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)")
+                     .alias("amount_sum"), F.count("amount").alias("amount_n"))
+    sums = history.select("amount_sum", "amount_n").unionByName(this)
+    mean = sums.agg(mean_half_up(F.sum("amount_sum"), F.sum("amount_n")).cast(amount_type)).scalar()
+    date = parse_date_rules(F.col("raw_date"), TRANSACTION_DATE_RULES)
+    month = F.coalesce(F.year("transaction_date") * 100 + F.month("transaction_date"), F.lit(0))
     incoming = (batch.withColumn("complete_status", capitalize_first("complete_status"))
                 .withColumn("amount", F.coalesce(F.col("amount"), mean))
-                .select("transaction_id", "customer_id", "amount", "complete_status",
-                        F.col("transaction_date").alias("raw_date"),
-                        F.lit(batch_id).cast("long").alias("batch_id")))
-    keys = ["customer_id", "amount", "raw_date"]
-    if exists(spark, target):
-        current = load(spark, target).filter(F.col("batch_id") != batch_id)
-    else:
-        current = spark.createDataFrame([], incoming.withColumn(
-            "transaction_date", F.lit(None).cast("date")).select(*MERGED_COLUMNS).schema)
-    touched = incoming.select(*keys).distinct()
-    untouched = current.join(touched, keys, "left_anti")
-    contested = (current.join(touched, keys, "left_semi").drop("transaction_date")
-                 .unionByName(incoming))
-    survivors = dedup_keep_lowest(contested, keys).withColumn(
-        "transaction_date", parse_date_rules(F.col("raw_date"), TRANSACTION_DATE_RULES))
-    merged = untouched.select(*MERGED_COLUMNS).unionByName(survivors.select(*MERGED_COLUMNS))
-    checkpoint_dir(spark)
-    written = save(merged.checkpoint(eager=True), target)
-    entry = this.select(F.lit(batch_id).cast("long").alias("batch_id"),
-                        F.coalesce(F.col("s"), F.lit(0)).cast("decimal(38,2)").alias("amount_sum"),
-                        F.col("n").alias("amount_n"))
-    log_rows = _batch_log(spark, log).filter(F.col("batch_id") != batch_id).unionByName(entry)
-    save(log_rows.checkpoint(eager=True), log)
-    return written
+                .withColumnRenamed("transaction_date", "raw_date")
+                .withColumn("transaction_date", date)
+                .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    schema = spark.createDataFrame([], MERGED_SCHEMA.format(amount=amount_type)).schema
+    incoming = incoming.select(*schema.names)
+    touched = touched_buckets(incoming.select(month.alias("bucket")))
+    current = read_buckets(spark, target, schema, touched).filter(F.col("batch_id") != batch_id)
+    survivors = dedup_keep_lowest(current.unionByName(incoming),
+                                  ("customer_id", "amount", "raw_date"))
+    replace_buckets(survivors.withColumn("bucket", month), target, touched)
+    save(this, f"{log}/batch_id={batch_id}")
+    return read_buckets(spark, target, schema)
+
+
+def merge_new_batches(spark: SparkSession, history: DataFrame, batches: DataFrame,
+                      target: str, log: str) -> DataFrame:
+    """Merge the history and every daily batch that the log does not name yet.
+
+    ``batches`` holds raw transactions with their ``batch_date``. The history is
+    merged first, then one batch per day in date order, since the mean for missing
+    amounts grows with each day. A run after a stop goes on with the day it stopped at.
+    """
+    done = {r.batch_id for r in batch_log(spark, log).select("batch_id").collect()}
+    if 0 not in done:
+        merge_transaction_batch(spark, history, 0, target, log)
+    days = batches.select("batch_date").distinct().orderBy("batch_date").collect()
+    for day in (r.batch_date for r in days):
+        batch_id = int(day.strftime("%Y%m%d"))
+        if batch_id not in done:
+            batch = batches.filter(F.col("batch_date") == day).drop("batch_date")
+            merge_transaction_batch(spark, batch, batch_id, target, log)
+    return read_buckets(spark, target)
 
 
 def merged_transactions(merged: DataFrame) -> DataFrame:

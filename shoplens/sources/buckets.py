@@ -1,0 +1,80 @@
+"""Parquet tables that change a few buckets at a time.
+
+Plain Parquet has no ``MERGE``. Here a table is split into buckets by the
+integer column ``bucket``, and a change writes the buckets it touches to a new
+folder:
+
+    <table>/rows/<folder>/bucket=<n>/   rows, never changed after they are written
+    <table>/current/version=<v>/        for each bucket, the folder that holds it
+
+The listing in ``current`` is written last, as a single file. Until it is there,
+readers see the table as it was, so a stopped change has no effect and can be
+repeated. One writer at a time may change a table. Older folders stay, for
+readers that still use them; remove them with the storage's own retention rules.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shoplens.sources.sinks import exists
+
+LISTING = "version long, bucket int, folder string"
+
+
+def _current(spark: SparkSession, table: str) -> tuple[int, dict[int, str]]:
+    """The newest version and the folder of each of its buckets."""
+    path = f"{table}/current"
+    if not exists(spark, path):
+        return 0, {}
+    listings = spark.read.schema(LISTING).parquet(path)
+    version = listings.agg(F.max("version")).first()[0]
+    rows = listings.filter(F.col("version") == version).collect()  # one row per bucket
+    return version, {r.bucket: r.folder for r in rows if r.bucket is not None}
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """The buckets that ``rows`` belong to."""
+    return [r.bucket for r in rows.select("bucket").distinct().collect()]
+
+
+def read_buckets(spark: SparkSession, table: str, schema: StructType | None = None,
+                 buckets: Iterable[int] | None = None) -> DataFrame:
+    """The table's rows, or those of some buckets, without the column ``bucket``.
+
+    A table that does not exist yet is empty; it needs a ``schema``.
+    """
+    _, folders = _current(spark, table)
+    wanted = folders if buckets is None else [b for b in buckets if b in folders]
+    paths = [f"{table}/rows/{folders[b]}/bucket={b}" for b in wanted]
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no rows and no schema for {table}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
+def replace_buckets(rows: DataFrame, table: str, buckets: Iterable[int]) -> None:
+    """Make ``rows`` the whole content of ``buckets``; other buckets keep their files.
+
+    ``rows`` has the column ``bucket`` and may read the table itself.
+    """
+    spark = rows.sparkSession
+    version, folders = _current(spark, table)
+    folder = uuid.uuid4().hex
+    path = f"{table}/rows/{folder}"
+    # Rebalancing gathers a bucket's rows in few files and still splits a large bucket.
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    filled = touched_buckets(spark.read.schema(rows.schema).parquet(path))
+    replaced = set(buckets)
+    listing = {b: f for b, f in folders.items() if b not in replaced}
+    listing.update(dict.fromkeys(filled, folder))
+    # The row without a bucket marks the version even when no bucket has rows.
+    spark.createDataFrame([(None, folder), *listing.items()], "bucket int, folder string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{table}/current/version={version + 1}")

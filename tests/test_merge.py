@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from decimal import Decimal as Dec
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import cleansing, merge
+from shoplens.sources.buckets import read_buckets
+from shoplens.sources.tables import Tables
 from tests.conftest import rows
 
 RAW = "transaction_id bigint, customer_id bigint, transaction_date string, " \
@@ -62,3 +68,52 @@ def test_upsert_keeps_one_row_per_key(spark):
     again = merge.upsert(spark, spark.createDataFrame([(2, "d"), (3, "e")], schema), target,
                          "customer_id")
     assert rows(again) == second_rows
+
+
+def _files(folder):
+    return {str(p) for p in Path(folder).rglob("bucket=*/*.parquet")}
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark):
+    target = tempfile.mkdtemp(prefix="shoplens-upsert-") + "/customers"
+    schema = "customer_id bigint, name string"
+    before = rows(merge.upsert(spark, spark.createDataFrame([(1, "a"), (2, "b")], schema),
+                               target, "customer_id"))
+    failing = spark.createDataFrame([(1, "x"), (3, "stop")], schema).withColumn(
+        "name", F.when(F.col("name") == "stop", F.raise_error(F.lit("stopped")).cast("string"))
+        .otherwise(F.col("name")))
+    with pytest.raises(Exception, match="stopped"):
+        merge.upsert(spark, failing, target, "customer_id")
+    assert rows(read_buckets(spark, target)) == before
+    after = merge.upsert(spark, spark.createDataFrame([(1, "x")], schema), target, "customer_id")
+    assert rows(after) == [(1, "x"), (2, "b")]
+
+
+def test_untouched_months_keep_their_files(spark):
+    folder = tempfile.mkdtemp(prefix="shoplens-merge-")
+    _merge(spark, [BATCH_A], folder)
+    before = _files(f"{folder}/t")
+    march = [(20, 4, "2023-03-05", Dec("1.00"), "open")]
+    merge.merge_transaction_batch(spark, spark.createDataFrame(march, RAW), 1, f"{folder}/t",
+                                  f"{folder}/log")
+    new = _files(f"{folder}/t") - before
+    assert new and all("bucket=202303" in f for f in new)
+    assert before <= set(_used_files(read_buckets(spark, f"{folder}/t")))
+
+
+def _used_files(df):
+    return [f.removeprefix("file://") for f in df.inputFiles()]
+
+
+def test_daily_batches_are_merged_once_and_equal_full_cleaning(spark, data_root):
+    """With every amount known, merging day by day gives what cleaning all rows at once gives."""
+    data = Tables(spark, f"{data_root}/sf0.001")
+    history = data.transactions_raw.filter("amount IS NOT NULL")
+    days = data.transaction_batches.filter("amount IS NOT NULL AND batch_date < '2025-01-10'")
+    folder = tempfile.mkdtemp(prefix="shoplens-merge-")
+    merged = merge.merge_new_batches(spark, history, days, f"{folder}/t", f"{folder}/log")
+    want = cleansing.clean_transactions(history.unionByName(days.drop("batch_date")))
+    assert rows(merge.merged_transactions(merged)) == rows(want)
+    written = _files(f"{folder}/t")
+    merge.merge_new_batches(spark, history, days, f"{folder}/t", f"{folder}/log")
+    assert _files(f"{folder}/t") == written
