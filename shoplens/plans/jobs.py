@@ -1,6 +1,7 @@
 """Jobs: each reads the warehouse tables of a data folder and runs one report.
 
-A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that must
+A job takes ``(spark, data_dir)`` and returns a DataFrame; ``data_dir`` may also
+name a catalog database. Jobs that must
 persist a result (cleaned tables, quarantines, merges) write it below
 ``out_dir`` -- by default a folder in the warehouse named after the
 data folder -- and return the written data, so a rerun overwrites rather
@@ -13,7 +14,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import churn, cleansing, merge, quality, sales, transactions
+from shoplens.operators import (
+    churn,
+    cleansing,
+    customers,
+    merge,
+    products,
+    quality,
+    sales,
+    transactions,
+)
 from shoplens.session import output_path
 from shoplens.sources.sinks import save
 from shoplens.sources.tables import Tables
@@ -216,6 +226,36 @@ def customers_merge(spark: SparkSession, data_dir: str, target: str | None = Non
     return merge.upsert(spark, _clean_customers(spark, data_dir), target, "customer_id")
 
 
+def incremental_transactions_merge(spark: SparkSession, data_dir: str,
+                                   out_dir: str | None = None) -> DataFrame:
+    """Merge the transaction history and each daily batch not merged yet."""
+    t = Tables(spark, data_dir)
+    merged = merge.merge_new_batches(spark, t.transactions_raw, t.transaction_batches,
+                                     _out(spark, data_dir, out_dir, "transactions_merged"),
+                                     _out(spark, data_dir, out_dir, "transactions_merge_log"))
+    return merge.merged_transactions(merged)
+
+
+def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged tier per customer, from dated extracts."""
+    return customers.customer_tier_history(Tables(spark, data_dir).tier_extracts)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that belong to one person."""
+    return customers.customer_identity_groups(_clean_customers(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift over chance."""
+    return products.products_bought_together(Tables(spark, data_dir).fact_sales)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected monthly quantity per product for the coming quarter."""
+    return products.product_demand_forecast(Tables(spark, data_dir).fact_sales)
+
+
 def churn_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the churn model on the cleaned history; score each customer's latest row."""
     scored, _ = churn.churn_risk(_clean_txns(spark, data_dir), _clean_customers(spark, data_dir),

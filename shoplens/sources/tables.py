@@ -1,7 +1,7 @@
 """Reading the warehouse's Parquet tables.
 
 Every table is one Parquet dataset named ``<name>.parquet`` below a data
-folder. Reading through ``spark.read.parquet`` keeps column pruning and
+folder, or a table of a catalog database. Reading through ``spark.read.parquet`` keeps column pruning and
 filter pushdown: a report that needs two columns scans two columns.
 """
 
@@ -15,7 +15,12 @@ REPORT_TABLES = ("report_lines", "palette")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
+    """Read table ``name`` from ``data_dir``.
+
+    That is a folder if it holds a slash, else the name of a catalog database.
+    """
+    if "/" not in data_dir:
+        return spark.table(f"`{data_dir}`.`{name}`")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -25,7 +30,7 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, d).fact_sales``."""
+    """Lazy access to the tables of one data folder or database: ``Tables(spark, d).fact_sales``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

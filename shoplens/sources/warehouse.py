@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.sources.sinks import exists
+
 # Column order and types of the three warehouse tables.
 DIM_CUSTOMERS_DDL = (
     "customer_key BIGINT, customer_id BIGINT, customer_number STRING, first_name STRING, "
@@ -52,6 +54,31 @@ def create_star_schema(spark: SparkSession, db: str = "gold") -> None:
             reload_table(spark.createDataFrame([], ddl), table)
 
 
+def open_warehouse(spark: SparkSession, db: str = "gold", location: str | None = None) -> None:
+    """Name the tables of an already loaded warehouse in this session's catalog.
+
+    A lasting catalog knows them; Spark's built-in one starts empty in every
+    session. ``location`` is the folder that the warehouse was loaded into.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    for name, ddl in STAR_SCHEMA.items():
+        if not spark.catalog.tableExists(f"{db}.{name}"):
+            if not exists(spark, f"{root}/{name}"):
+                raise FileNotFoundError(f"no table {name} in {root}; load the warehouse first")
+            spark.sql(f"CREATE TABLE `{db}`.`{name}` ({ddl}) USING parquet "
+                      f"LOCATION '{root}/{name}'")
+
+
+def store_report(df: DataFrame, db: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``db``, replacing an earlier session's too."""
+    spark = df.sparkSession
+    root = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+    df.write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(f"`{db}`.`{name}`")
+    return spark.table(f"`{db}`.`{name}`")
+
+
 def load_csv(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",",
              mode: str = "FAILFAST", quote: str = '"') -> DataFrame:
     """Typed bulk read of CSV exports: header skipped, fields bound by position.
