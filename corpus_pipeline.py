@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, exact_duplicates, mixing, near_duplicates, queries, toxicity
-from shoplens.llm.components import written
+from shoplens.operators.components import written
 from shoplens.sources.tables import read_table
 
 
