@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import written
+from ..operators.components import written
 
 PREFIX_CHARS = 256
 

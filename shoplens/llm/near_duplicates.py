@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components, written
+from ..operators.components import connected_components, written
 from .textmap import map_texts, mix, plain_words, window_hashes, word_hashes
 
 NGRAM_WORDS = 5

@@ -16,7 +16,6 @@ import pytest
 
 from shoplens.llm import (bpe, exact_duplicates, mixing, near_duplicates, personal_data, quality,
                           repeated_passages, term_fingerprints, token_counts, toxicity)
-from shoplens.llm.components import connected_components
 from shoplens.llm.fuzzy_lexicon import FuzzyLexicon
 from shoplens.llm.queries import tokenizer_path
 
@@ -131,12 +130,6 @@ def test_near_duplicates_in_a_cluster_of_several_blocks(spark, monkeypatch):
         assert (r.group_id, r.n_links) == (0, sum(near) - 1)
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
-    roots = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
-    assert roots == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
-
-
 def test_mixing_keeps_every_prefix_within_a_block(spark, docs, texts, empty):
     rows = [(i, "abc"[min(2, i * 7 % 10 // 4)]) for i in range(4000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string"),
