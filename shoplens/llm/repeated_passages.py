@@ -67,8 +67,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kept words joined by one blank. Words are runs without ASCII blanks.
     Windows are judged on the input, not on what is left, and a passage
     repeated only inside one document stays. A group's texts must fit in one
-    task; groups exchange up to ``groups ** 2`` rows, so raise
-    ``docs_per_group`` for very large tables.
+    task. Groups exchange a row per group and hash range that meet, never more
+    than there are distinct windows; a larger ``docs_per_group`` makes them fewer.
 
     NULL and empty texts have no words; rows without an id are left out; rows
     that repeat an id are judged alike, against smaller ids only; an empty
@@ -78,17 +78,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     groups = max(1, -(-docs.count() // docs_per_group))
     grouped = _with_group(docs, id_col, text_col, groups)
-    span = (1 << 64) // groups + 1
+    span = min((1 << 64) // groups + 1, (1 << 64) - 1)
 
     def send(table: pa.Table) -> pa.Table:
         group = table.column("_group")[0].as_py()
         found = [np.unique(hashes) for *_, hashes, _ in _windows(table, window)]
         hashes = np.unique(np.concatenate(found))
-        cuts = np.searchsorted(hashes, np.array([i * span for i in range(1, groups)], np.uint64))
-        parts = [(i, _pack(part)) for i, part in enumerate(np.split(hashes, cuts)) if len(part)]
-        return pa.table({"_range": pa.array([i for i, _ in parts], pa.int32()),
+        ranges, first = np.unique(hashes // np.uint64(span), return_index=True)
+        parts = [_pack(part) for part in np.split(hashes, first[1:])] if len(hashes) else []
+        return pa.table({"_range": pa.array(ranges.astype(np.int32)),
                          "_from": pa.array([group] * len(parts), pa.int32()),
-                         "_hashes": pa.array([p for _, p in parts], pa.binary())})
+                         "_hashes": pa.array(parts, pa.binary())})
 
     def find(table: pa.Table) -> pa.Table:
         order = np.argsort(table.column("_from").to_numpy())
