@@ -106,6 +106,9 @@ def test_repeated_passages_equal_brute_force(docs, texts, empty):
         assert (row.n_words, row.n_removed) == (len(own), len(gone))
         assert row.kept_text == " ".join(w for k, w in enumerate(own) if k not in gone)
         assert {k for r in row.removed for k in range(r.first, r.last + 1)} == gone
+    one_group, many = (repeated_passages.remove_repeated_passages(docs, docs_per_group=n)
+                       for n in (1000, 5))
+    assert sorted(one_group.collect()) == sorted(many.collect())
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
