@@ -55,10 +55,21 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with their number and the size of the decoded text."""
+    """Token ids of every document, with their number and the size of the decoded text.
+
+    ``docs`` is a table that Spark wrote. Scans read its files in any order, so
+    each document's place among them (task, file and row) becomes its
+    ``position``, and the result is in that order.
+    """
     ranks = queries.tokenizer_path("byte_bpe_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
-    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+    name = F.col("_metadata.file_name")
+    position = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).cast("int").alias("task"),
+                        F.regexp_extract(name, r"-c(\d+)\.", 1).cast("int").alias("file"),
+                        F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(F.struct("doc_id", position.alias("position")).alias("key"), "text")
+    ordered = placed.repartitionByRange("key.position").sortWithinPartitions("key.position")
+    tokens = bpe.decode(bpe.encode(ordered, ranks, id_col="key"), ranks)
+    return tokens.select("key.doc_id", "key.position", "ids", F.size("ids").alias("n_tokens"),
                          F.length("decoded").alias("n_bytes"))
 
 

@@ -253,3 +253,19 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert 0.75 * docs.count() <= kept.count() <= docs.count()
         docs = kept
     assert os.environ["TOKENIZER_DIR"] and pipeline.run(spark, folder).count() == docs.count()
+
+
+def test_pipeline_result_keeps_the_mixed_order(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, prose(i, 5 * (1 + i // 10) ** 3)) for i in range(40)]  # later files are larger
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(
+        4, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mixed")
+    docs = spark.read.parquet(f"{tmp_path}/mixed")
+    assert len(docs.inputFiles()) == 4
+    result = pipeline.encoded(spark, docs, "")
+    assert [r.doc_id for r in result.collect()] == list(range(40))
+    result.write.parquet(f"{tmp_path}/encoded")
+    again = spark.read.parquet(f"{tmp_path}/encoded").orderBy("position")
+    assert [r.doc_id for r in again.collect()] == list(range(40))
