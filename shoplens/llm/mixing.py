@@ -1,10 +1,11 @@
 """Ordering documents so that every stretch holds the sources in their target weights.
 
-Sources are dealt out in blocks. The k-th block of a source with weight w may
-start at slot k / w and is due by slot (k + 1) / w; each slot takes the eligible
-block that is due first (Pfair scheduling). At any slot a source is then less
-than one block away from its target. The schedule repeats after a fixed number
-of slots, so it stays small however many documents there are.
+All sources are dealt out at once, each at a rate equal to its weight: document
+k of a source with weight w is due at time (k + 1/2) / w. The order of these
+times is the mixture. At any time every source is within half a document of its
+share, so rounding errors never add up, and a source that runs out leaves the
+others' proportions as they are. A document's place follows from its own time
+alone: it is the number of documents of all sources that are due before.
 """
 
 from __future__ import annotations
@@ -17,70 +18,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 100
-CYCLE = 1000  # weights are rounded to thousandths
 MAX_SOURCES = 250
 FLATTENING = 0.7
 ROWS_PER_BUCKET = 2_000
 
 
-def shares(weights: np.ndarray, cycle: int = CYCLE) -> np.ndarray:
-    """Slots per cycle of each source: largest remainders, one at least."""
-    exact = weights / weights.sum() * (cycle - len(weights))
-    slots = np.floor(exact).astype(np.int64)
-    rest = cycle - len(weights) - slots.sum()
-    slots[np.argsort(slots - exact, kind="stable")[:rest]] += 1
-    return slots + 1
-
-
-def one_cycle(slots: np.ndarray) -> np.ndarray:
-    """The source of every slot of a cycle, earliest deadline first."""
-    cycle, dealt = int(slots.sum()), np.zeros(len(slots), np.int64)
-    order = np.empty(cycle, np.int64)
-    for slot in range(cycle):
-        due = -(-(dealt + 1) * cycle // slots)
-        due[(dealt * cycle // slots > slot) | (dealt == slots)] = 2 * cycle
-        order[slot] = chosen = due.argmin()
-        dealt[chosen] += 1
-    return order
-
-
 @dataclass(frozen=True)
-class Phase:
-    """A stretch in which the same sources still have blocks left."""
-
-    first_slot: int
-    dealt: np.ndarray  # blocks of each source dealt out before
-    turns: dict[int, np.ndarray]  # slots of a source within a cycle
-    cycle: int
-
-
-def schedule(blocks: np.ndarray, weights: np.ndarray, cycle: int = CYCLE) -> list[Phase]:
-    """Phases that deal out all blocks. When a source runs out, the others share its slots."""
-    phases, slot, dealt = [], 0, np.zeros(len(blocks), np.int64)
-    while (dealt < blocks).any():
-        active = np.flatnonzero(dealt < blocks)
-        order = active[one_cycle(shares(weights[active], cycle))]
-        turns = {int(i): np.flatnonzero(order == i) for i in active}
-        left = blocks - dealt
-        lasts = [(left[i] - 1) // len(t) * cycle + t[(left[i] - 1) % len(t)]
-                 for i, t in turns.items()]
-        length = int(min(lasts)) + 1  # up to the last block of the first source to run out
-        phases.append(Phase(slot, dealt.copy(), turns, cycle))
-        for i, t in turns.items():
-            dealt[i] += length // cycle * len(t) + np.searchsorted(t, length % cycle)
-        slot += length
-    return phases
-
-
-def slots_of(phases: list[Phase], source: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Slot of each source's block."""
-    out = np.zeros(len(source), np.int64)
-    for phase in phases:
-        since = block - phase.dealt[source]
-        for i, turns in phase.turns.items():
-            mine = (source == i) & (since >= 0)
-            n = since[mine]
-            out[mine] = phase.first_slot + n // len(turns) * phase.cycle + turns[n % len(turns)]
+class Stream:
+    """How many documents are dealt out by which time; linear between the given points."""
+
+    times: np.ndarray
+    dealt: np.ndarray
+
+    @classmethod
+    def of(cls, size: int, weight: float) -> Stream:
+        """The stream of one source."""
+        return cls(np.array([0, size / weight]), np.array([0, size], np.float64))
+
+    def due(self, index: np.ndarray) -> np.ndarray:
+        """Time at which each of the stream's documents is due."""
+        return np.interp(index + 0.5, self.dealt, self.times)
+
+    def before(self, time: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        """Number of documents due before each time, or at that very time where ``ties``."""
+        def counts(index: np.ndarray) -> np.ndarray:
+            due = self.due(index)
+            return (due < time) | ties & (due == time)
+
+        # The estimate can be one off by rounding; the due times themselves decide.
+        near = np.floor(np.interp(time, self.times, self.dealt) + 0.5).astype(np.int64)
+        more = (near < self.dealt[-1]) & counts(near)
+        return near + more - ((near > 0) & ~counts(near - 1))
+
+
+def places(streams: list[Stream], stream: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Place in the mixture of each stream's document; together they are 0, 1, 2 and so on."""
+    time = np.zeros(len(stream))
+    for i in np.unique(stream):
+        time[stream == i] = streams[i].due(index[stream == i])
+    out = np.zeros(len(stream), np.int64)
+    for i, other in enumerate(streams):
+        out += np.where(stream == i, index, other.before(time, i < stream))
     return out
 
 
@@ -91,10 +69,11 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     Without ``weights``, a source's weight is its number of documents to the
     power of 0.7, which favours small sources. While all sources last, any
-    prefix holds each within one block (100 documents) of its target; when one
-    runs out, the rest keep their proportions. Every document appears once;
-    within a source the order is a fixed shuffle. Positions are distinct and
-    ascending, with gaps after a source's last, shorter block.
+    prefix holds each within one block (``block_docs`` documents) of its target,
+    as long as there are fewer than two sources for each document of a block;
+    when one runs out, the rest keep their proportions. Every document appears
+    once; within a source the order is a fixed shuffle. Positions count from 0
+    without gaps.
 
     NULL is a source of its own. Sources missing from ``weights`` get the mean
     weight. Repeated rows and rows without an id get positions of their own. A
@@ -113,16 +92,14 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         targets = np.array([weights.get(n, usual) for n in names], np.float64)
         if (targets <= 0).any():
             raise ValueError("weights must be positive")
-    phases = schedule(-(-sizes // block_docs), targets)
+    streams = [Stream.of(size, weight) for size, weight in zip(sizes, targets)]
     numbers = {name: i for i, name in enumerate(names)}
 
     @F.pandas_udf("bigint")
     def position(source: pd.Series, index: pd.Series) -> pd.Series:
         codes, distinct = pd.factorize(source, use_na_sentinel=False)
         known = np.array([numbers[None if pd.isna(s) else s] for s in distinct], np.int64)
-        n = index.to_numpy(np.int64)
-        return pd.Series(slots_of(phases, known[codes], n // block_docs) * block_docs
-                         + n % block_docs)
+        return pd.Series(places(streams, known[codes], index.to_numpy(np.int64)))
 
     # Number each source's documents in parallel: within hash buckets, plus the
     # bucket's offset in its source.

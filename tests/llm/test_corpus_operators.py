@@ -150,6 +150,22 @@ def test_mixing_keeps_every_prefix_within_a_block(spark, docs, texts, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixing_never_drifts_from_uneven_weights():
+    sizes = [300_000, *(9_000 + 100 * i for i in range(60))]
+    weights = np.array(sizes) ** 0.7
+    streams = [mixing.Stream.of(n, w) for n, w in zip(sizes, weights)]
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    place = mixing.places(streams, source, np.concatenate([np.arange(n) for n in sizes]))
+    order = np.full(len(source), -1)
+    order[place] = source
+    assert (order >= 0).all()  # every place is taken once
+    lasts = min(np.flatnonzero(order == i)[-1] for i in range(len(sizes)))
+    assert lasts > 200_000
+    for i, share in enumerate(weights / weights.sum()):
+        seen = np.cumsum(order[:lasts] == i)
+        assert np.abs(seen - share * np.arange(1, lasts + 1)).max() < mixing.BLOCK_DOCS
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, empty):
     lexicon = term_fingerprints.term_lexicon(docs)
     prints = {r.doc_id: r.f for r in term_fingerprints.add_fingerprints(
