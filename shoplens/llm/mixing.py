@@ -6,6 +6,10 @@ times is the mixture. At any time every source is within half a document of its
 share, so rounding errors never add up, and a source that runs out leaves the
 others' proportions as they are. A document's place follows from its own time
 alone: it is the number of documents of all sources that are due before.
+
+Only the largest sources are kept apart for this. All others share one stream
+that is dealt out at the sum of their rates; its documents are put in the order
+of their own times first.
 """
 
 from __future__ import annotations
@@ -18,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 100
-MAX_SOURCES = 250
 FLATTENING = 0.7
 ROWS_PER_BUCKET = 2_000
 
@@ -31,9 +34,16 @@ class Stream:
     dealt: np.ndarray
 
     @classmethod
-    def of(cls, size: int, weight: float) -> Stream:
-        """The stream of one source."""
-        return cls(np.array([0, size / weight]), np.array([0, size], np.float64))
+    def of(cls, sizes: np.ndarray, weights: np.ndarray, sources: np.ndarray) -> Stream:
+        """The joint stream of so many ``sources`` of each size and weight."""
+        ends = sizes / weights
+        order = np.argsort(ends, kind="stable")
+        times = np.append(0, ends[order])
+        # A source adds its rate until it runs out.
+        rates = np.cumsum((weights * sources)[order][::-1])[::-1]
+        dealt = np.append(0, np.cumsum(np.diff(times) * rates))
+        dealt[dealt >= dealt[-1]] = total = (sizes * sources).sum()  # without rounding
+        return cls(times, np.minimum(dealt, total))
 
     def due(self, index: np.ndarray) -> np.ndarray:
         """Time at which each of the stream's documents is due."""
@@ -69,51 +79,90 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
     Without ``weights``, a source's weight is its number of documents to the
     power of 0.7, which favours small sources. While all sources last, any
-    prefix holds each within one block (``block_docs`` documents) of its target,
-    as long as there are fewer than two sources for each document of a block;
-    when one runs out, the rest keep their proportions. Every document appears
-    once; within a source the order is a fixed shuffle. Positions count from 0
-    without gaps.
+    prefix holds each within one block (``block_docs`` documents) of its target;
+    when one runs out, the rest keep their proportions. There may be any number
+    of sources: beyond two for each document of a block, the smallest are held
+    to that bound together, and take turns by weight among themselves. Every
+    document appears once; within a source the order is a fixed shuffle.
+    Positions count from 0 without gaps.
 
     NULL is a source of its own. Sources missing from ``weights`` get the mean
     weight. Repeated rows and rows without an id get positions of their own. A
     column named like the position is replaced. An empty table gives an empty
-    result. At most 250 sources are allowed.
+    result.
     """
-    counts = docs.groupBy(source_col).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    counts.sort(key=lambda r: (r[0] is not None, r[0]))
-    names, sizes = [r[0] for r in counts], np.array([r[1] for r in counts], np.int64)
-    if weights is None:
-        targets = sizes ** FLATTENING
-    else:
-        usual = sum(weights.values()) / max(1, len(weights))
-        targets = np.array([weights.get(n, usual) for n in names], np.float64)
-        if (targets <= 0).any():
-            raise ValueError("weights must be positive")
-    streams = [Stream.of(size, weight) for size, weight in zip(sizes, targets)]
-    numbers = {name: i for i, name in enumerate(names)}
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be positive")
+    usual = sum(weights.values()) / len(weights) if weights else 1.0
+
+    def weigh(source: pd.Series, size: pd.Series) -> np.ndarray:
+        if weights is None:
+            return size.to_numpy(np.float64) ** FLATTENING
+        return np.array([weights.get(None if pd.isna(s) else s, usual) for s in source], np.float64)
+
+    sizes = docs.groupBy(F.col(source_col).alias("name")).agg(F.count("*").alias("size"))
+    most = 2 * block_docs - 1  # each stream can push another off by half a document
+    apart = sizes.orderBy(F.desc("size"), "name").limit(most + 1).collect()
+    crowded = len(apart) > most
+    apart = apart[:most - 1] if crowded else apart
+    numbers = {name: i for i, (name, _) in enumerate(apart)}
+    rates = weigh(pd.Series([r[0] for r in apart], dtype=object),
+                  pd.Series([r[1] for r in apart], dtype="int64"))
+    streams = [Stream.of(np.array([r[1]]), np.array([rate]), np.array([1]))
+               for r, rate in zip(apart, rates)]
+
+    def stream_of(source: pd.Series) -> np.ndarray:
+        codes, distinct = pd.factorize(source, use_na_sentinel=False)
+        return np.array([numbers.get(None if pd.isna(s) else s, len(numbers))
+                         for s in distinct], np.int64)[codes]
+
+    if crowded:
+        @F.pandas_udf("double")
+        def joint_weight(source: pd.Series, size: pd.Series) -> pd.Series:
+            return pd.Series(weigh(source, size)).where(stream_of(source) == len(numbers))
+
+        groups = sizes.select("size", joint_weight("name", "size").alias("weight")).filter(
+            "weight IS NOT NULL").groupBy("size", "weight").count().collect()
+        streams.append(Stream.of(*(np.array(c) for c in zip(*groups))))
 
     @F.pandas_udf("bigint")
     def position(source: pd.Series, index: pd.Series) -> pd.Series:
-        codes, distinct = pd.factorize(source, use_na_sentinel=False)
-        known = np.array([numbers[None if pd.isna(s) else s] for s in distinct], np.int64)
-        return pd.Series(places(streams, known[codes], index.to_numpy(np.int64)))
+        return pd.Series(places(streams, stream_of(source), index.to_numpy(np.int64)))
 
     # Number each source's documents in parallel: within hash buckets, plus the
     # bucket's offset in its source.
-    buckets = int(sizes.sum() // ROWS_PER_BUCKET + 1)
+    buckets = int(sum(s.dealt[-1] for s in streams) // ROWS_PER_BUCKET + 1)
     columns = [c for c in docs.columns if c != position_col]
     keyed = docs.select(*columns, F.xxhash64(id_col).alias("_order")).withColumn(
         "_bucket", F.pmod("_order", F.lit(buckets))).withColumn(
         "_source", F.struct(F.col(source_col).alias("name")))
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_source")
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = keyed.groupBy("_source", "_bucket").count().select(
-        "_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+        "_source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"),
+        *[F.sum("count").over(whole).alias("_size")] * crowded)
     inside = Window.partitionBy("_source", "_bucket").orderBy("_order", id_col)
     numbered = keyed.withColumn("_row", F.row_number().over(inside)).join(
-        offsets, ["_source", "_bucket"])
-    return numbered.select(*columns, position(
-        F.col(source_col), F.col("_offset") + F.col("_row") - 1).alias(position_col))
+        offsets, ["_source", "_bucket"]).withColumn("_index", F.col("_offset") + F.col("_row") - 1)
+    if crowded:
+        @F.pandas_udf("double")
+        def turn(source: pd.Series, size: pd.Series, index: pd.Series, phase: pd.Series
+                 ) -> pd.Series:
+            """About how many documents of the joint stream are due before; NULL outside it."""
+            time = (index + phase).to_numpy() / weigh(source, size)
+            return pd.Series(np.interp(time, streams[-1].times, streams[-1].dealt)).where(
+                stream_of(source) == len(numbers))
+
+        # Sources of equal weight start at different times, or all would come at once.
+        phase = (F.pmod(F.xxhash64("_source"), F.lit(1 << 20)) + 0.5) / (1 << 20)
+        timed = numbered.withColumn("_turn", turn(F.col(source_col), "_size", "_index", phase)) \
+            .withColumn("_part", F.coalesce(F.floor(F.col("_turn") / ROWS_PER_BUCKET),
+                                            -1 - F.col("_bucket")))
+        earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = timed.filter("_part >= 0").groupBy("_part").count().select(
+            "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+        in_turn = Window.partitionBy("_part").orderBy("_turn", "_order", id_col)
+        numbered = timed.withColumn("_nth", F.row_number().over(in_turn)).join(
+            starts, "_part", "left").withColumn(
+            "_index", F.coalesce(F.col("_start") + F.col("_nth") - 1, "_index"))
+    return numbered.select(*columns, position(F.col(source_col), "_index").alias(position_col))

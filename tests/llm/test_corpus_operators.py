@@ -153,7 +153,7 @@ def test_mixing_keeps_every_prefix_within_a_block(spark, docs, texts, empty):
 def test_mixing_never_drifts_from_uneven_weights():
     sizes = [300_000, *(9_000 + 100 * i for i in range(60))]
     weights = np.array(sizes) ** 0.7
-    streams = [mixing.Stream.of(n, w) for n, w in zip(sizes, weights)]
+    streams = [mixing.Stream.of(*np.array([[n], [w], [1]])) for n, w in zip(sizes, weights)]
     source = np.repeat(np.arange(len(sizes)), sizes)
     place = mixing.places(streams, source, np.concatenate([np.arange(n) for n in sizes]))
     order = np.full(len(source), -1)
@@ -166,6 +166,20 @@ def test_mixing_never_drifts_from_uneven_weights():
         assert np.abs(seen - share * np.arange(1, lasts + 1)).max() < mixing.BLOCK_DOCS
 
 
+def test_mixing_takes_any_number_of_sources(spark):
+    sizes = {f"site{i}": 3000 if i == 0 else 5 + i % 30 for i in range(300)}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id bigint, source string")
+    for weights, block in ((None, 100), (sizes, 100), (sizes, 10)):
+        rows = mixing.mix_sources(docs, weights, block_docs=block).orderBy("position").collect()
+        assert [r.position for r in rows] == list(range(len(names)))
+        assert sorted(r.doc_id for r in rows) == list(range(len(names)))
+        order = np.array([r.source for r in rows])
+        for name, size in sizes.items() if weights else ():
+            targets = size / len(names) * np.arange(1, len(names) + 1)
+            assert np.abs(np.cumsum(order == name) - targets).max() < block, name
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs, empty):
     lexicon = term_fingerprints.term_lexicon(docs)
     prints = {r.doc_id: r.f for r in term_fingerprints.add_fingerprints(
