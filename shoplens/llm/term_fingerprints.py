@@ -22,6 +22,7 @@ TASKS_PER_SUM = 64  # tasks whose frequencies are added up first
 LOW, HIGH = 0.001, 0.1  # band of document frequencies, as shares of all documents
 LEXICONS = 32
 LEAST_LEVEL = 5
+NO_TERMS = "0" * (2 + 4 * 2 * LEXICONS)
 
 
 def _distinct_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,23 +80,18 @@ def term_lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high
     return lexicon.ravel()
 
 
-def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
-    """Fingerprints of some texts: a level and 2 x 32 hashes of four hex digits.
+def _lexicon_hashes(owner: np.ndarray, slots: np.ndarray, texts: int) -> list[str]:
+    """A level and 2 x 32 hashes of four hex digits for the terms of each text.
 
     Lexicon k at level n holds the terms whose random number ends, in its last
     n bits, in k. The level follows the number of terms, so that a lexicon
     holds about one term of the text. Both that level and the next are hashed:
     texts of slightly different size still share one.
     """
-    owner, slots = _distinct_terms(texts)
-    inside = lexicon[slots]
-    few = 8 * np.bincount(owner[inside], minlength=len(texts)) < np.bincount(
-        owner, minlength=len(texts))
-    keep = inside | few[owner]  # a text with hardly any such term uses all its terms
-    owner, numbers = owner[keep], mix(slots[keep].astype(np.uint64) + np.uint64(1))
-    terms = np.bincount(owner, minlength=len(texts))
+    numbers = mix(slots.astype(np.uint64) + np.uint64(1))
+    terms = np.bincount(owner, minlength=texts)
     levels = np.maximum(LEAST_LEVEL, np.ceil(np.log2(np.maximum(terms, 1)))).astype(np.int64)
-    cells = np.zeros((len(texts), 2 * LEXICONS), np.uint64)
+    cells = np.zeros((texts, 2 * LEXICONS), np.uint64)
     for step in (0, 1):
         ends = numbers & ((np.uint64(1) << (levels[owner] + step).astype(np.uint64))
                           - np.uint64(1))
@@ -106,11 +102,26 @@ def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
     return [f"{level:02x}{row.tobytes().hex()}" for level, row in zip(levels.tolist(), hashes)]
 
 
+def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
+    """Fingerprints of some texts: hashes of their terms in the lexicon, then of all terms.
+
+    A text with hardly any term in the lexicon has zeros in the first part. It
+    can only be compared by all terms, and so can any other text with it.
+    """
+    owner, slots = _distinct_terms(texts)
+    inside = lexicon[slots]
+    few = 8 * np.bincount(owner[inside], minlength=len(texts)) < np.bincount(
+        owner, minlength=len(texts))
+    chosen = _lexicon_hashes(owner[inside], slots[inside], len(texts))
+    return [(NO_TERMS if f else c) + a
+            for f, c, a in zip(few, chosen, _lexicon_hashes(owner, slots, len(texts)))]
+
+
 def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, str]) -> DataFrame:
     """Add the fingerprint of each text column: ``columns`` maps text to result columns.
 
     Equal texts get equal fingerprints. NULL, empty and wordless texts get one
-    of zeros. Repeated rows and an empty table need no special care.
+    without hashes. Repeated rows and an empty table need no special care.
     """
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(lexicon))
 
@@ -125,9 +136,15 @@ def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, st
 
 
 def likeness_of(a: str, b: str) -> float:
-    """Share of equal hashes among the lexicons that hold a term of either text."""
+    """Share of equal hashes among the lexicons that hold a term of either text.
+
+    All terms count if either text has too few informative ones.
+    """
     if a == b:
         return 1.0
+    size = len(NO_TERMS)
+    part = slice(size, None) if NO_TERMS in (a[:size], b[:size]) else slice(size)
+    a, b = a[part], b[part]
     gap = int(b[:2], 16) - int(a[:2], 16)
     if abs(gap) > 1:
         return 0.0

@@ -190,6 +190,19 @@ def test_fingerprints_tell_edited_texts_from_others(docs, empty):
     assert not term_fingerprints.term_lexicon(empty).any()
 
 
+def test_fingerprints_of_edited_copies_of_a_very_common_text(spark):
+    def text(n: int, size: int = 120) -> str:
+        return " ".join(f"word{n}x{i}" for i in range(size))
+
+    rows = [(i, text(0 if i < 15 else i)) for i in range(45)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    lexicon = term_fingerprints.term_lexicon(docs)
+    common, edited, other = term_fingerprints.fingerprint_texts(
+        [text(0), text(0) + " " + text(20, 30), text(20)], lexicon)
+    assert term_fingerprints.likeness_of(common, edited) > 0.6
+    assert term_fingerprints.likeness_of(common, other) < 0.2
+
+
 def strict_by_patterns(text: str) -> list[tuple[int, int, int]]:
     def digits(s):
         return re.sub("[^0-9]", "", s)
