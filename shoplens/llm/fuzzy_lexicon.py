@@ -19,8 +19,8 @@ def allowed_edits(term: str) -> int:
 class FuzzyLexicon:
     """Finds lexicon terms within their allowed number of edits, and stems exactly.
 
-    The first letter must match. A term that ends in ``*`` is a stem: it
-    matches every word that begins with it.
+    Any letter may differ, the first one too. A term that ends in ``*`` is a
+    stem: it matches every word that begins with it.
     """
 
     def __init__(self, weights: dict[str, float]):
@@ -28,18 +28,21 @@ class FuzzyLexicon:
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         self.stems: dict[int, str] = {}
+        self.most = [0]  # edits allowed to any term below each node
         for term in sorted(weights):
-            node = 0
+            node, edits = 0, 0 if term.endswith("*") else allowed_edits(term)
+            self.most[0] = max(self.most[0], edits)
             for letter in term.rstrip("*"):
                 node = self.children[node].setdefault(letter, len(self.children))
                 if node == len(self.children):
                     self.children.append({})
+                    self.most.append(0)
+                self.most[node] = max(self.most[node], edits)
             (self.stems if term.endswith("*") else self.ends)[node] = term
-        self.most = max(map(allowed_edits, self.ends.values()), default=0)
         self._forget()
 
     def _forget(self) -> None:
-        self.states: list[tuple[tuple[int, int], ...]] = [((0, 0),)]
+        self.states: list[tuple[tuple[int, int], ...]] = [self._close({0: 0})]
         self.numbers = {self.states[0]: 0}
         self.steps: list[dict[str, int]] = [{}]
 
@@ -49,8 +52,8 @@ class FuzzyLexicon:
         while todo:
             node = todo.pop()
             edits = nodes[node] + 1
-            for child in self.children[node].values() if edits <= self.most else ():
-                if nodes.get(child, edits + 1) > edits:
+            for child in self.children[node].values() if edits <= self.most[node] else ():
+                if edits <= self.most[child] and nodes.get(child, edits + 1) > edits:
                     nodes[child] = edits
                     todo.append(child)
         return tuple(sorted(nodes.items()))
@@ -59,17 +62,16 @@ class FuzzyLexicon:
         nodes: dict[int, int] = {}
 
         def reach(node: int, edits: int) -> None:
-            if edits <= self.most and nodes.get(node, edits + 1) > edits:
+            if edits <= self.most[node] and nodes.get(node, edits + 1) > edits:
                 nodes[node] = edits
 
         for node, edits in self.states[state]:
             for other, child in self.children[node].items():
                 if other == letter:
                     reach(child, edits)
-                elif node:
+                else:
                     reach(child, edits + 1)  # another letter
-            if node:
-                reach(node, edits + 1)  # a letter too many
+            reach(node, edits + 1)  # a letter too many
         found = self._close(nodes)
         number = self.numbers.setdefault(found, len(self.states))
         if number == len(self.states):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ CONTEXT_WORDS = 4
 REPORTING = frozenset("called calling said says word words term quote quoted wrote slur insult"
                       .split())
 QUOTE_MARKS = {ord(c): ' " ' for c in '"“”„«»'}
+OUTER_SIGNS = punctuation + "“”„«»‘’…–—¿¡"
 CACHED_WORDS = 300_000
 
 
@@ -51,11 +53,19 @@ class Evidence:
         self.known: dict[str, float] = {}
 
     def weight(self, word: str) -> float:
-        """Weight of the closest term, less for each edit; 0 without one."""
+        """Weight of the closest term, less for each edit; 0 without one.
+
+        Signs around the word do not count. Those inside may stand for letters
+        or join several words: the reading with more weight holds.
+        """
         weight = self.known.get(word)
         if weight is None:
-            found = self.lexicon.match(word)
+            inner = word.strip(OUTER_SIGNS)
+            found = self.lexicon.match(inner)
             weight = self.terms[found[0]] * EDIT_FACTOR ** found[1] if found else 0.0
+            parts = plain_words(inner).decode().split()
+            if len(parts) > 1:
+                weight = max(weight, sum(map(self.weight, parts)))
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             self.known[word] = weight
@@ -63,7 +73,7 @@ class Evidence:
 
     def of(self, text: str) -> tuple[float, float]:
         """Evidence in the whole text and per hundred words, as logs."""
-        words = plain_words(text).decode().split()
+        words = text.lower().split()
         total = sum(map(self.weight, words))
         if total:
             total = self._in_context(text)
@@ -78,11 +88,12 @@ class Evidence:
         for line in text.translate(QUOTE_MARKS).split("\n"):
             parts = line.split('"')
             for i, part in enumerate(parts):
-                words = plain_words(part).decode().split()
+                words = part.lower().split()
                 quoted = i % 2 == 1 and i < len(parts) - 1
                 for at, word in enumerate(words):
                     if weight := self.weight(word):
-                        near = words[max(0, at - CONTEXT_WORDS):at]
+                        near = plain_words(" ".join(words[max(0, at - CONTEXT_WORDS):at])
+                                           ).decode().split()[-CONTEXT_WORDS:]
                         mentioned = quoted or not REPORTING.isdisjoint(near)
                         total += weight * (QUOTED_FACTOR if mentioned else 1)
         return total

@@ -250,7 +250,7 @@ def test_fuzzy_lexicon_equals_edit_distance():
     for _ in range(4000):
         word = list(chosen.choice(["idiot", "worthless", "scum"]))
         for _ in range(chosen.randint(0, 3)):
-            at = chosen.randrange(1, len(word))
+            at = chosen.randrange(len(word) + 1)
             word[at:at + chosen.randint(0, 1)] = chosen.choice(["", "x", "o", "t"])
         word = "".join(word)
         near = [(distance(word, t), t) for t, k in (("idiot", 1), ("worthless", 2), ("scum", 0))
@@ -287,6 +287,13 @@ def test_classifiers_on_held_out_labels(spark, data_root, docs, empty, column, f
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
+def test_masked_and_joined_words_are_found():
+    evidence = toxicity.Evidence({"idiot": 5.0, "worthless": 5.0})
+    for word in ("1diot", "xidiot", "diot", "id!ot", "w*rthless", "(Idi0t!)", "you,idiot", "“idiot”"):
+        assert evidence.of(f"you are {word} today")[0] > 0, word
+    assert evidence.of("it's a well-known, kind letter")[0] == 0
+
+
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns = docs.columns
