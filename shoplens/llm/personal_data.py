@@ -3,8 +3,8 @@
 Strict formats are always reported. Beyond them, loose generators propose
 overlapping candidates in other spellings; boosted trees judge these by format
 and context, and those above a calibrated threshold are reported too. The trees
-learn from the corpus itself: candidates that a strict format confirms are the
-positive examples.
+learn from the corpus itself: strict spans rewritten into loose spellings are the
+positive examples, candidates that cannot be valid are the negative ones.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 ANYTHING = re.compile(r"[0-9@]")
+ANYTHING_LOOSE = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
 SAMPLE_DOCS = 20_000
 SAMPLE_CANDIDATES = 50_000
@@ -44,6 +45,8 @@ LOOSE = (
 CUES = tuple(re.compile(p, re.I) for p in (
     r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|credit|payment",
     r"phone|call|tel|mobile|fax"))
+DATE = re.compile(r"(?:19|20)[0-9]{2}[ ./-]?[01]?[0-9][ ./-]?[0-3]?[0-9](?![0-9])"
+                  r"|[0-3]?[0-9][ ./-][01]?[0-9][ ./-](?:19|20)[0-9]{2}(?![0-9])")
 CONTEXT_CHARS = 40
 
 
@@ -105,7 +108,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Loosely matching spans of all kinds; they may overlap."""
-    if not ANYTHING.search(text):
+    if not ANYTHING_LOOSE.search(text):
         return []
     return sorted((m.start(), kind, m.end()) for kind, loose in enumerate(LOOSE)
                   for m in loose.finditer(text))
@@ -127,6 +130,65 @@ def features(text: str, span: Span) -> list[float]:
             text[end:end + 1].isspace() or end == len(text)]
 
 
+def loose_spellings(span: str, kind: int) -> list[str]:
+    """Other ways in which people write a strict span."""
+    if kind == 0:
+        name, domain = span.split("@", 1)
+        return [f"{name} (at) {domain.replace('.', ' (dot) ')}", f"{name}[at]{domain}",
+                f"{name} (at) {domain}"]
+    if kind == 1:
+        return [span.replace(".", " (dot) "), span.replace(".", "[dot]")]
+    if kind == 2:
+        digits = _digits(span)
+        groups = [digits[i:i + 4] for i in range(0, len(digits), 4)]
+        return [sign.join(groups) for sign in "./_"]
+    number = span.lstrip("+")
+    plain = re.sub("[^0-9]+", " ", number)
+    return [number, "00" + number, plain, plain.replace(" ", "."), plain.replace(" ", "/")]
+
+
+def impossible(text: str, span: Span) -> bool:
+    """Whether a candidate is a wrong number, a date or a plain number, however it is spelled."""
+    start, kind, end = span
+    inside = text[start:end]
+    digits, groups = _digits(inside), re.findall("[0-9]+", inside)
+    if kind == 0:
+        return not any(c.isalpha() for c in inside.rpartition("." if "." in inside else "dot")[2])
+    if kind == 1:
+        return any(int(g) > 255 for g in groups)
+    if kind == 2:
+        return not (12 <= len(digits) <= 19 and luhn(digits))
+    cued = CUES[kind].search(text[max(0, start - CONTEXT_CHARS):start])
+    return (not 9 <= len(digits) <= 15 or bool(DATE.match(inside))
+            or len(groups) == 1 and digits[0] != "0" and not cued)
+
+
+def examples(text: str) -> list[list[float]]:
+    """Label and features of what a text teaches about loose spellings.
+
+    Candidates that may or may not be personal data are left out.
+    """
+    strict = strict_spans(text)
+    taken = np.zeros(len(text) + 1, bool)
+    out = []
+    for start, kind, end in strict:
+        taken[start:end] = True
+        before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]
+        spellings = loose_spellings(text[start:end], kind)
+        if kind in (1, 2):  # the same with a number that is too large or a wrong check digit
+            spellings += [s[:-1] + str((int(s[-1]) + 5) % 10) if kind == 2
+                          else re.sub("^[0-9]+", str(256 + start % 744), s)
+                          for s in spellings]
+        for spelling in spellings:
+            changed = before + spelling + after
+            span = (len(before), kind, len(before) + len(spelling))
+            if span in candidates(changed):
+                out.append([float(not impossible(changed, span)), *features(changed, span)])
+    out += [[0.0, *features(text, s)] for s in candidates(text)
+            if not taken[s[0]:s[2]].any() and impossible(text, s)]
+    return [[float(v) for v in row] for row in out]
+
+
 @dataclass(frozen=True)
 class PersonalDataModel:
     """Boosted trees over candidates, and the score from which a candidate is reported."""
@@ -138,9 +200,9 @@ class PersonalDataModel:
 def fit_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       sample_docs: int = SAMPLE_DOCS, sample_candidates: int = SAMPLE_CANDIDATES
                       ) -> PersonalDataModel:
-    """Learn from the candidates of about ``sample_docs`` documents.
+    """Learn from the examples in about ``sample_docs`` documents.
 
-    A third of the candidates is held out to find the lowest threshold with the
+    A third of the examples is held out to find the lowest threshold with the
     wanted precision. Without examples of both kinds nothing but strict formats
     is reported.
     """
@@ -149,11 +211,7 @@ def fit_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          < int(share * 1_000_000))
 
     def start():
-        def rows(text: str) -> list[list[float]]:
-            strict = set(strict_spans(text))
-            return [[float(v) for v in (span in strict, *features(text, span))]
-                    for span in candidates(text)]
-        return lambda texts: [pa.array([rows(t) for t in texts],
+        return lambda texts: [pa.array([examples(t) for t in texts],
                                        pa.list_(pa.list_(pa.float64())))]
 
     found = map_texts(chosen, start, "rows array<array<double>>", id_col, text_col)
@@ -184,7 +242,8 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, id_col: str =
             taken = np.zeros(len(text) + 1, bool)
             for begin, _, end in strict:
                 taken[begin:end] = True
-            free = [s for s in candidates(text) if not taken[s[0]:s[2]].any()]
+            free = [s for s in candidates(text)
+                    if not taken[s[0]:s[2]].any() and not impossible(text, s)]
             if not free or model.trees is None:
                 return []
             scores = model.trees.score(np.array([features(text, s) for s in free], np.float64))

@@ -234,6 +234,34 @@ def test_personal_data_spans(docs, texts, empty):
     assert personal_data.find_personal_data(empty, model).count() == 0
 
 
+def test_loose_spellings_are_added(spark):
+    chosen = random.Random(6)
+
+    def number(size: int) -> str:
+        return "".join(chosen.choice("123456789") for _ in range(size))
+
+    def card() -> str:
+        start = "4" + number(14)
+        digits = next(start + d for d in "0123456789" if personal_data.luhn(start + d))
+        return " ".join(digits[i:i + 4] for i in (0, 4, 8, 12))
+
+    strict = [f"write to ann{i}@mail{i}.com or call +1 212 {number(3)} {number(4)}, pay with card "
+              f"{card()} from host 10.0.{i}.7 on 2024-01-05 10:30, order {number(10)}, "
+              f"part 4321.{number(4)}.77.12" for i in range(100)]
+    loose = {"email": "ann (at) mail (dot) com", "phone": "212 555 0134",
+             "card": "4111.1111.1111.1111", "ip": "10 (dot) 0 (dot) 0 (dot) 1"}
+    texts = [*(f"please write, call, pay by card or use host {t} today" for t in loose.values()),
+             "the card 4111.1111.1111.1112 and host 10 (dot) 0 (dot) 0 (dot) 999 are wrong"]
+    # Most of the corpus uses loose spellings, which must not teach the model to reject them.
+    docs = spark.createDataFrame(list(enumerate([*texts, *strict, *texts[:4] * 100])),
+                                 "doc_id bigint, text string")
+    model = personal_data.fit_personal_data(docs)
+    rows = personal_data.find_personal_data(docs.filter("doc_id < 5"), model).orderBy("doc_id")
+    found = [[(s.kind, text[s.start:s.end]) for s in r.added]
+             for r, text in zip(rows.collect(), texts)]
+    assert found == [*([item] for item in loose.items()), []]
+
+
 def test_fuzzy_lexicon_equals_edit_distance():
     terms = {"idiot": 1.0, "worthless": 1.0, "scum": 1.0, "blor*": 1.0}
     lexicon = FuzzyLexicon(terms)
@@ -259,6 +287,13 @@ def test_fuzzy_lexicon_equals_edit_distance():
     assert lexicon.match("blorquist") == ("blor*", 0) and lexicon.match("blo") is None
 
 
+def test_masked_and_joined_words_are_found():
+    evidence = toxicity.Evidence({"idiot": 5.0, "worthless": 5.0})
+    for word in ("1diot", "xidiot", "diot", "id!ot", "w*rthless", "(Idi0t!)", "you,idiot", "“idiot”"):
+        assert evidence.of(f"you are {word} today")[0] > 0, word
+    assert evidence.of("it's a well-known, kind letter")[0] == 0
+
+
 def test_quoted_terms_weigh_less():
     evidence = toxicity.Evidence({"idiot": 5.0})
     plain, quoted = evidence.of("you are an idi0t"), evidence.of('she read "you idiot" aloud')
@@ -287,13 +322,6 @@ def test_classifiers_on_held_out_labels(spark, data_root, docs, empty, column, f
 
 def test_pipeline_keeps_clean_documents(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
-def test_masked_and_joined_words_are_found():
-    evidence = toxicity.Evidence({"idiot": 5.0, "worthless": 5.0})
-    for word in ("1diot", "xidiot", "diot", "id!ot", "w*rthless", "(Idi0t!)", "you,idiot", "“idiot”"):
-        assert evidence.of(f"you are {word} today")[0] > 0, word
-    assert evidence.of("it's a well-known, kind letter")[0] == 0
-
-
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns = docs.columns
