@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (bpe, exact_duplicates, mixing, near_duplicates, personal_data,
-               quality, repeated_passages, token_counts, toxicity)
+from . import (bpe, exact_duplicates, host_trust, mixing, near_duplicates, personal_data,
+               quality, ranked_search, repeated_passages, source_divergence, token_counts,
+               toxicity)
 
 TOKEN_LIMIT = 512
 TOXIC_SCORE = 0.7
+PAGE_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+              "net/es/": "block", "net/fr/": "block"}
 
 
 def tokenizer_path(name: str) -> str:
@@ -117,3 +120,19 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for k in personal_data.KINDS]
     return found.select("doc_id", *counts, _sha256(_written_spans(F.col("strict"))).alias("base_sha256"),
                         _written_spans(merged).alias("spans"))
+
+
+def documents_matching_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"))
+
+
+def differences_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms typical of each."""
+    return source_divergence.compare_sources(read_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page may be used, by rules for addresses and the trust in its host."""
+    return host_trust.judge_pages(read_table(spark, data_dir, "pages"), PAGE_RULES)
