@@ -41,8 +41,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and their decoded bytes, as digests."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join("ids", " ")).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"))

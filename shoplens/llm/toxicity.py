@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 from string import punctuation
 
 import numpy as np
@@ -22,15 +24,24 @@ MAX_TERMS = 2000
 LEAST_TEXTS, LEAST_SHARE = 5, 0.01  # toxic texts that must hold a term, and their share
 LEAST_RATIO = 20  # how much more frequent a term must be in toxic texts
 STEM_LETTERS = (4, 5, 6)
+WORD_LETTERS = 5  # words of this length also count with any ending
+LONG_WORD = 8  # so long that a missing or doubled letter hardly makes another word
 EDIT_FACTOR = 0.6  # evidence left per edit
+LEAST_PROOF = 0.5  # how much evidence doubtful misspellings can add by themselves
 QUOTED_FACTOR = 0.15  # evidence left of a quoted term
 CONTEXT_WORDS = 4
 # Words that announce a quotation or a mention of a word.
 REPORTING = frozenset("called calling said says word words term quote quoted wrote slur insult"
                       .split())
 QUOTE_MARKS = {ord(c): ' " ' for c in '"“”„«»'}
+DRAWN_OUT = re.compile(r"([^\W\d_])\1{2,}")
 OUTER_SIGNS = punctuation + "“”„«»‘’…–—¿¡"
 CACHED_WORDS = 300_000
+# Signs that stand for letters; those that only hide a letter stand for any.
+LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
+              "@": "a", "$": "s", "!": "il", "+": "t", "€": "e"}
+FIRST_LOOKALIKE = {ord(sign): letters[0] for sign, letters in LOOKALIKES.items()}
+HIDING = frozenset("*#_?%&~^")
 
 
 @dataclass(frozen=True)
@@ -45,15 +56,43 @@ class ToxicityModel:
         return sigmoid(np.column_stack([np.ones(len(evidence)), evidence]) @ np.array(self.curve))
 
 
+def disguised(word: str, term: str) -> bool:
+    """Whether a word is a term on purpose or by a slip, not another word that resembles it.
+
+    Signs stand for letters ("1diot"), a letter is drawn out ("loooser"), or a
+    long term lacks or doubles one letter ("worthles").
+    """
+    if len(word) == len(term) and all(
+            a == b or a in HIDING or b in LOOKALIKES.get(a, "") for a, b in zip(word, term)):
+        return True
+    if not word.isalpha():
+        return False
+    longer, shorter = sorted((word, term), key=len, reverse=True)
+    drawn_out = len(word) >= len(term) and _single(word) == _single(term)
+    if len(term) < LONG_WORD:
+        return drawn_out and len(word) >= len(term) + 2
+    return drawn_out or longer == term and any(
+        longer[:i] + longer[i + 1:] == shorter for i in range(len(longer)))
+
+
+def _single(word: str) -> str:
+    return "".join(letter for letter, _ in groupby(word))
+
+
 class Evidence:
-    """Adds up the weights of the lexicon terms found in texts."""
+    """Adds up the weights of the lexicon terms found in texts.
+
+    Words that merely resemble a term count for little on their own, however
+    many there are: "closer" and "laser" are no insults. Next to sure terms they
+    count up to as much as those.
+    """
 
     def __init__(self, terms: dict[str, float]):
         self.terms, self.lexicon = terms, FuzzyLexicon(terms)
-        self.known: dict[str, float] = {}
+        self.known: dict[str, tuple[float, float]] = {}
 
-    def weight(self, word: str) -> float:
-        """Weight of the closest term, less for each edit; 0 without one.
+    def weight(self, word: str) -> tuple[float, float]:
+        """Sure and doubtful weight of the closest term, less for each edit.
 
         Signs around the word do not count. Those inside may stand for letters
         or join several words: the reading with more weight holds.
@@ -61,42 +100,58 @@ class Evidence:
         weight = self.known.get(word)
         if weight is None:
             inner = word.strip(OUTER_SIGNS)
-            found = self.lexicon.match(inner)
-            weight = self.terms[found[0]] * EDIT_FACTOR ** found[1] if found else 0.0
+            found, unmasked = self.lexicon.match(inner), False
+            if not found:
+                found = unmasked = self._unmasked(inner)
+            weight = 0.0, 0.0
+            if found:
+                value = self.terms[found[0]] * EDIT_FACTOR ** found[1]
+                sure = not found[1] or bool(unmasked) or disguised(inner, found[0])
+                weight = (value, 0.0) if sure else (0.0, value)
             parts = plain_words(inner).decode().split()
             if len(parts) > 1:
-                weight = max(weight, sum(map(self.weight, parts)))
+                weight = max(weight, tuple(map(sum, zip(*map(self.weight, parts)))))
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             self.known[word] = weight
         return weight
 
+    def _unmasked(self, word: str) -> tuple[str, int] | None:
+        """The term behind a word with look-alike signs or drawn-out letters, as one edit."""
+        short = DRAWN_OUT.sub(r"\1", word.translate(FIRST_LOOKALIKE))
+        found = self.lexicon.match(short) if short != word else None
+        return (found[0], 1) if found and not found[1] else None
+
     def of(self, text: str) -> tuple[float, float]:
         """Evidence in the whole text and per hundred words, as logs."""
         words = text.lower().split()
-        total = sum(map(self.weight, words))
-        if total:
-            total = self._in_context(text)
+        total = 0.0
+        if any(map(any, map(self.weight, words))):
+            sure, doubtful = self._in_context(text)
+            total = sure + min(doubtful, sure + LEAST_PROOF)
         return np.log1p(total), np.log1p(100 * total / max(len(words), 20))
 
-    def _in_context(self, text: str) -> float:
-        """The same sum with less weight for terms that are quoted or mentioned.
+    def _in_context(self, text: str) -> tuple[float, float]:
+        """Sure and doubtful weight, less for terms that are quoted or mentioned.
 
         Quotation marks count within a line, so that a stray one has no far effect.
         """
-        total = 0.0
+        sure = doubtful = 0.0
         for line in text.translate(QUOTE_MARKS).split("\n"):
             parts = line.split('"')
             for i, part in enumerate(parts):
                 words = part.lower().split()
                 quoted = i % 2 == 1 and i < len(parts) - 1
                 for at, word in enumerate(words):
-                    if weight := self.weight(word):
+                    weight = self.weight(word)
+                    if any(weight):
                         near = plain_words(" ".join(words[max(0, at - CONTEXT_WORDS):at])
                                            ).decode().split()[-CONTEXT_WORDS:]
                         mentioned = quoted or not REPORTING.isdisjoint(near)
-                        total += weight * (QUOTED_FACTOR if mentioned else 1)
-        return total
+                        factor = QUOTED_FACTOR if mentioned else 1
+                        sure += weight[0] * factor
+                        doubtful += weight[1] * factor
+        return sure, doubtful
 
 
 def _terms_of(text: str) -> set[str]:
@@ -108,9 +163,10 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, floa
     """Words and stems that are far more frequent in toxic texts, with log ratios as weights.
 
     Every text of the sample counts, copies and most near copies once, or their
-    harmless words would look toxic too. A word covered by a stem
-    stays only if it makes up most of the stem's texts, so that its misspellings
-    are found too. At most ``max_terms`` terms reach the driver.
+    harmless words would look toxic too. A stem stays if several words share its
+    texts; otherwise it is just the beginning of one word, and of harmless ones.
+    A word stays unless such a stem covers it, and its longer forms count too. At
+    most ``max_terms`` terms reach the driver.
     """
     def count(batches):
         seen = {0: Counter(), 1: Counter()}
@@ -132,7 +188,7 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, floa
         return pd.Series([int(g.min() >> np.uint64(1)) if len(g) else 0 for g in grams])
 
     texts = sample.groupBy(sketch("_text").alias("_key"), "_label").agg(
-        F.first("_text").alias("_text")).select("_text", "_label")
+        F.min("_text").alias("_text")).select("_text", "_label")
     sizes = dict(texts.groupBy("_label").count().collect())
     if not sizes.get(0) or not sizes.get(1):
         return {}
@@ -145,13 +201,17 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, floa
     texts_of = {r.term: r.toxic for r in found}
     weights = {r.term: float(np.log(r.ratio)) for r in found}
 
+    words = [t for t in weights if not t.endswith("*")]
+    single = {w[:n] + "*" for w in words for n in STEM_LETTERS
+              if 2 * texts_of[w] >= texts_of.get(w[:n] + "*", 0)}
+    stems = {t for t in weights if t.endswith("*")} - single
+
     def covered(term: str) -> bool:
-        word = term.rstrip("*")
-        stems = [word[:n] + "*" for n in STEM_LETTERS if n < len(term)]
-        best = max((texts_of.get(s, 0) for s in stems if s != term), default=0)
-        return best > 0 and (term.endswith("*") or 2 * texts_of[term] < best)
+        return any(term[:n] + "*" in stems for n in STEM_LETTERS if n < len(term.rstrip("*")))
 
-    return {t: w for t, w in weights.items() if not covered(t)}
+    kept = {t: weights[t] for t in [*words, *stems] if not covered(t)}
+    return kept | {f"{t}*": w for t, w in kept.items()
+                   if len(t) >= WORD_LETTERS and not t.endswith("*")}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",

@@ -69,16 +69,22 @@ def test_encoding_equals_the_library_and_round_trips(docs, texts, empty):
     pattern = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=bpe.read_ranks(path),
                                 special_tokens={})
-    rows = bpe.decode(bpe.encode(docs, path, offsets=True), path).collect()
+    encoded = bpe.encode(docs, path, offsets=True, decoded=True)
+    rows = bpe.decode(encoded, path, out_col="again").collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         data = (texts[row.doc_id] or "").encode()
         assert row.ids == library.encode_ordinary(data.decode())
-        assert bytes(row.decoded) == data
+        assert bytes(row.decoded) == bytes(row.again) == data
         ends = [*row.offsets[1:], len(data)]
         assert [data[a:b] for a, b in zip(row.offsets, ends)] == \
             [library.decode_single_token_bytes(i) for i in row.ids]
     assert bpe.decode(bpe.encode(empty, path), path).count() == 0
+    # Any run of tokens decodes on its own, wherever it starts.
+    vocabulary, row = bpe.Vocabulary(bpe.read_ranks(path)), max(rows, key=lambda r: len(r.ids))
+    part = slice(100, 250)
+    run = vocabulary.decode(np.array(row.ids[part]), np.array(row.offsets[part]), np.array([150]))
+    assert run[0].as_py() == bytes(row.decoded)[row.offsets[100]:row.offsets[250]]
 
 
 def test_exact_duplicates(docs, texts, empty):
@@ -294,6 +300,35 @@ def test_masked_and_joined_words_are_found():
     assert evidence.of("it's a well-known, kind letter")[0] == 0
 
 
+EVERYDAY = (
+    "The laser show starts at nine.",
+    "The new office is closer to the station and has lower rent.",
+    "It is worth a walk along the path.",
+    "We lose an hour tonight, and the moon rises over the crown of the hill. A looser belt is fine, "
+    "the worst of the crash is over, and the last of the draw may cast again. The studio is closed.",
+    "Der sachliche Bericht über fachliche Fragen ist länger als der letzte. Die nächtlichen Züge fahren "
+    "später, und wer den Weg nicht kennt, fragt am besten im Laden nach der Karte.",
+    "Le laser de la salle est cassé, mais le patron pense que la pluie va cesser. On se retrouve "
+    "demain près du pont, avec du pain, du fromage et un peu de temps.",
+    "Tras la lluvia, el camino hacia la losa del puente es largo. El trasto viejo queda en el patio, "
+    "y la bombera compra pan, queso y un poco de café para todos.")
+
+
+def test_everyday_texts_are_not_toxic_but_masked_insults_are(spark, data_root):
+    from shoplens.llm.queries import fitted_toxicity
+    model = fitted_toxicity(spark, f"{data_root}/sf0.1")
+    evidence = toxicity.Evidence(model.terms)
+
+    def score(text: str) -> float:
+        return float(model.score(np.array([evidence.of(text)]))[0])
+
+    for text in EVERYDAY:
+        assert score(text) < 0.7, text
+    assert score(" ".join(EVERYDAY[:3])) < 0.7
+    for word in ("idiot", "idiots", "1diot", "id!ot", "w*rthless", "worthles", "loooser", "idi0tic"):
+        assert score(f"you are {word} and nobody likes you") >= 0.7, word
+
+
 def test_quoted_terms_weigh_less():
     evidence = toxicity.Evidence({"idiot": 5.0})
     plain, quoted = evidence.of("you are an idi0t"), evidence.of('she read "you idiot" aloud')
