@@ -59,7 +59,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``docs`` is a table that Spark wrote. Scans read its files in any order, so
     each document's place among them (task, file and row) becomes its
-    ``position``, and the result is in that order.
+    ``position``, and the result is in that order. Only ids are sorted, not texts.
     """
     ranks = queries.tokenizer_path("byte_bpe_50k.tiktoken")
     name = F.col("_metadata.file_name")
@@ -67,10 +67,10 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
                         F.regexp_extract(name, r"-c(\d+)\.", 1).cast("int").alias("file"),
                         F.col("_metadata.row_index").alias("row"))
     placed = docs.select(F.struct("doc_id", position.alias("position")).alias("key"), "text")
-    ordered = placed.repartitionByRange("key.position").sortWithinPartitions("key.position")
-    tokens = bpe.decode(bpe.encode(ordered, ranks, id_col="key"), ranks)
-    return tokens.select("key.doc_id", "key.position", "ids", F.size("ids").alias("n_tokens"),
-                         F.length("decoded").alias("n_bytes"))
+    tokens = bpe.encode(placed, ranks, id_col="key", decoded=True).select(
+        "key.doc_id", "key.position", "ids", F.size("ids").alias("n_tokens"),
+        F.length("decoded").alias("n_bytes"))
+    return written(tokens, "tokens").repartitionByRange("position").sortWithinPartitions("position")
 
 
 STAGES = [
