@@ -268,6 +268,23 @@ def test_loose_spellings_are_added(spark):
     assert found == [*([item] for item in loose.items()), []]
 
 
+def test_lookalikes_are_no_personal_data(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    model = personal_data.fit_personal_data(docs)
+    harmless = ["978-3-16-148410-0", "51.5007 12.1246", "12-10 21-15 30-28", "1 250 000 000"]
+    cards = "4111 1111 1111 1111 5500 0000 0000 0004"
+    personal = {f"pay by card {cards} today": cards.replace(" 5500", "|5500").split("|"),
+                "please call 212 555 0134 today": ["212 555 0134"],
+                "my phone: 0044 20 7946 0958": ["0044 20 7946 0958"],
+                "write to ann (at) mail (dot) com": ["ann (at) mail (dot) com"]}
+    texts = [*personal, *(f"{before}{t}{after}" for t in harmless for before, after in (
+        ("", ""), ("It says ", " on the page."), ("The number is ", ".")))]
+    rows = personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect()
+    found = {texts[r.doc_id]: [texts[r.doc_id][s.start:s.end] for s in r.added] for r in rows}
+    assert found == {t: personal.get(t, []) for t in texts}
+
+
 def test_fuzzy_lexicon_equals_edit_distance():
     terms = {"idiot": 1.0, "worthless": 1.0, "scum": 1.0, "blor*": 1.0}
     lexicon = FuzzyLexicon(terms)
