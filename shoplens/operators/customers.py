@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.as_of import join_as_of
 from shoplens.operators.components import connected_components
 
 UNKNOWN = "unknown"  # the placeholder that cleaning puts in empty fields, in lower case
@@ -60,3 +61,20 @@ def _to_smallest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Links from each id to the smallest id with equal keys."""
     smallest = rows.groupBy(*keys).agg(F.min("customer_id").alias("b"))
     return rows.join(smallest, keys).select(F.col("customer_id").alias("a"), "b")
+
+
+def with_tier_at_purchase(txns: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Cleaned transactions with the ``tier`` that their customer had on that day.
+
+    It is the tier in the newest extract that lists the customer and is not later
+    than the transaction; NULL without one.
+    """
+    stated = extracts.select("customer_id", "extract_date", "tier").distinct()
+    return join_as_of(txns, stated, "customer_id", "transaction_date", "extract_date")
+
+
+def spend_by_tier(txns: DataFrame) -> DataFrame:
+    """Transactions, customers and spend per tier and year of :func:`with_tier_at_purchase`."""
+    return txns.groupBy("tier", F.year("transaction_date").alias("txn_year")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("decimal(22,2)").alias("total_amount"))

@@ -376,3 +376,55 @@ def shipping_performance(sales: DataFrame) -> DataFrame:
                     "max_days_to_ship", "late_lines", "missing_shipping",
                     "shipped_before_order")
             .orderBy("order_year", "order_month"))
+
+
+def sales_subtotals(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales by category, country and order year with every subtotal and the grand total.
+
+    ``level`` names the columns that a row is grouped by (``all`` for none), which
+    tells a subtotal from a group whose value is NULL. Lines are added up per
+    product, customer and year before the dimensions are joined, and per customer
+    before the eight levels are formed.
+    """
+    lines = sales.groupBy("product_key", "customer_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
+    placed = (lines.join(products.select("product_key", "category"), "product_key", "left")
+              .join(customers.select("customer_key", "country"), "customer_key", "left")
+              .groupBy("category", "country", "order_year", "customer_key")
+              .agg(F.sum("s").alias("s"), F.sum("q").alias("q")))
+    names = ("category", "country", "order_year")
+    level = F.concat_ws(",", *[F.when(F.grouping(n) == 0, n) for n in names])
+    cube = placed.cube(*names).agg(
+        level.alias("level"), F.sum("s").cast("long").alias("total_sales"),
+        F.count_distinct("customer_key").alias("total_customers"),
+        F.sum("q").cast("long").alias("total_quantity"))
+    return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
+                       *names, "total_sales", "total_customers", "total_quantity")
+
+
+def orders_under_way(sales: DataFrame) -> DataFrame:
+    """Per calendar day: order lines ordered but not yet shipped, and their value.
+
+    A line is under way from its order date up to the day before it is shipped. It
+    adds to the day it starts and takes away from the day it ends; running totals
+    over the days give the figures, so no line is repeated for each of its days.
+    Lines without a shipping date are counted apart, as ``undated_lines``.
+    """
+    amount = F.coalesce(F.col("sales_amount"), F.lit(0)).cast("long")
+
+    def change(day: str, lines: int, value: Column, undated: int) -> Column:
+        return F.struct(F.col(day).alias("day"), F.lit(lines).alias("lines"), value.alias("amount"),
+                        F.lit(undated).alias("undated"))
+
+    changes = F.when(F.col("shipping_date").isNull(), F.array(
+        change("order_date", 0, F.lit(0).cast("long"), 1))).when(
+        F.col("shipping_date") > F.col("order_date"), F.array(
+            change("order_date", 1, amount, 0), change("shipping_date", -1, -amount, 0)))
+    changes = _dated(sales).select(F.explode(changes).alias("c")).groupBy("c.day").agg(
+        *[F.sum(f"c.{n}").alias(n) for n in ("lines", "amount", "undated")])
+    span = sales.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).filter("a IS NOT NULL")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, "day", "left").select("day", *[
+        F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for c, name in (
+            ("lines", "open_lines"), ("amount", "open_amount"), ("undated", "undated_lines"))])

@@ -18,6 +18,7 @@ from shoplens.operators import (
     churn,
     cleansing,
     customers,
+    events,
     merge,
     products,
     quality,
@@ -271,3 +272,44 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order month: shipping lead times and late, missing or suspect shipments."""
     return sales.shipping_performance(Tables(spark, data_dir).fact_sales)
+
+
+def spend_by_tier_at_purchase(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                              ) -> DataFrame:
+    """Spend per tier and year, by the tier at the time; writes the transactions with it."""
+    extracts = Tables(spark, data_dir).tier_extracts
+    txns = save(customers.with_tier_at_purchase(_clean_txns(spark, data_dir), extracts),
+                _out(spark, data_dir, out_dir, "transactions_with_tier"))
+    return customers.spend_by_tier(txns)
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, cost at the time of sale and margin per product and year."""
+    t = Tables(spark, data_dir)
+    return products.product_margin(t.fact_sales, t.dim_products)
+
+
+def unusual_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a product's sales leave its own trend and season."""
+    return products.unusual_sales_months(Tables(spark, data_dir).fact_sales)
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by category, country and year with every subtotal and the grand total."""
+    t = Tables(spark, data_dir)
+    return sales.sales_subtotals(t.fact_sales, t.dim_products, t.dim_customers)
+
+
+def orders_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines ordered but not yet shipped on each day, and their value."""
+    return sales.orders_under_way(Tables(spark, data_dir).fact_sales)
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, which end after 30 minutes without an event."""
+    return events.user_visits(Tables(spark, data_dir).events)
+
+
+def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who view, click and purchase in this order within a day, and where others stop."""
+    return events.visit_funnel(Tables(spark, data_dir).events)

@@ -18,7 +18,8 @@ import pytest
 from shoplens.operators.reference_sql import available, reference_sql
 from shoplens.plans import jobs
 
-TABLES = ("dim_customers", "dim_products", "fact_sales", "customers_raw", "transactions_raw")
+TABLES = ("dim_customers", "dim_products", "fact_sales", "customers_raw", "transactions_raw",
+          "tier_extracts", "events")
 
 
 def _norm(v):
@@ -26,7 +27,7 @@ def _norm(v):
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return v.normalize()
-    if isinstance(v, dt.datetime):
+    if isinstance(v, dt.datetime) and v.time() == dt.time():
         return v.date()
     return v
 
