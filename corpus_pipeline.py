@@ -31,17 +31,23 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat an id and its text one stays; rows without an id stay,
     each text once.
     """
-    dropped = exact_duplicates.exact_duplicates(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    dropped = exact_duplicates.exact_duplicates(docs).filter("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash"))
+    # An id may occur with another text, which is no copy.
+    text_hash = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    kept = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
-    Rows without an id and documents without words always stay.
+    Rows without an id and documents without words always stay, and so do rows
+    whose id occurs with several texts, as it does not tell which one is the copy.
     """
     groups = near_duplicates.similar_documents(docs)
-    return docs.join(groups.filter("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti")
+    copies = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("group_id").alias("group_id"))
+    return docs.join(copies.filter("n = 1 AND doc_id <> group_id").select("doc_id"), "doc_id", "left_anti")
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +56,9 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Files and their rows follow that order, so reading them one after the other
     gives the mixture. No document is dropped or repeated.
     """
-    mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").drop("position")
+    place = "_place_in_mixture"
+    mixed = mixing.mix_sources(docs, position_col=place)
+    return mixed.repartitionByRange(place).sortWithinPartitions(place).drop(place)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
