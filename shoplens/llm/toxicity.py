@@ -90,6 +90,7 @@ class Evidence:
     def __init__(self, terms: dict[str, float]):
         self.terms, self.lexicon = terms, FuzzyLexicon(terms)
         self.known: dict[str, tuple[float, float]] = {}
+        self.harmless: set[str] = set()
 
     def weight(self, word: str) -> tuple[float, float]:
         """Sure and doubtful weight of the closest term, less for each edit.
@@ -97,23 +98,30 @@ class Evidence:
         Signs around the word do not count. Those inside may stand for letters
         or join several words: the reading with more weight holds.
         """
+        if word in self.harmless:
+            return 0.0, 0.0
         weight = self.known.get(word)
         if weight is None:
             inner = word.strip(OUTER_SIGNS)
             found, unmasked = self.lexicon.match(inner), False
-            if not found:
+            plain = inner.isalpha()
+            if not found and (not plain or DRAWN_OUT.search(inner)):
                 found = unmasked = self._unmasked(inner)
             weight = 0.0, 0.0
             if found:
                 value = self.terms[found[0]] * EDIT_FACTOR ** found[1]
                 sure = not found[1] or bool(unmasked) or disguised(inner, found[0])
                 weight = (value, 0.0) if sure else (0.0, value)
-            parts = plain_words(inner).decode().split()
+            parts = [] if plain else plain_words(inner).decode().split()
             if len(parts) > 1:
                 weight = max(weight, tuple(map(sum, zip(*map(self.weight, parts)))))
-            if len(self.known) > CACHED_WORDS:
+            if len(self.known) + len(self.harmless) > CACHED_WORDS:
                 self.known.clear()
-            self.known[word] = weight
+                self.harmless.clear()
+            if any(weight):
+                self.known[word] = weight
+            else:
+                self.harmless.add(word)
         return weight
 
     def _unmasked(self, word: str) -> tuple[str, int] | None:
@@ -126,7 +134,8 @@ class Evidence:
         """Evidence in the whole text and per hundred words, as logs."""
         words = text.lower().split()
         total = 0.0
-        if any(map(any, map(self.weight, words))):
+        unsure = set(words) - self.harmless  # most texts hold few words not met before
+        if any([any(self.weight(word)) for word in unsure]):
             sure, doubtful = self._in_context(text)
             total = sure + min(doubtful, sure + LEAST_PROOF)
         return np.log1p(total), np.log1p(100 * total / max(len(words), 20))
