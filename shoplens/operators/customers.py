@@ -1,8 +1,11 @@
-"""Who a customer is and which tier they had: histories and identities."""
+"""Who a customer is, which tier they had and how often they will order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.as_of import join_as_of
@@ -78,3 +81,44 @@ def spend_by_tier(txns: DataFrame) -> DataFrame:
     return txns.groupBy("tier", F.year("transaction_date").alias("txn_year")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.count_distinct("customer_id").alias("customers"),
         F.sum("amount").cast("decimal(22,2)").alias("total_amount"))
+
+
+def expected_customer_orders(fact: DataFrame, first_day: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Expected number of orders of each customer in the year that starts on ``first_day``.
+
+    The rate of a customer's orders in the last year and that of the years before
+    are each drawn towards what is usual. How far is learned one year earlier: from
+    the orders before last year, least squares predict those of last year. Customers
+    are weighted by the inverse of their order rate, as the spread of a count grows
+    with it, so a customer with very many orders doesn't decide for the others.
+    Without any order before last year, customers are expected to repeat it.
+    """
+    end, last, before_last = (F.add_months(F.lit(first_day), -12 * years) for years in range(3))
+    dated = fact.filter(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull()
+                        & (F.col("order_date") < end))
+    day = F.col("order_date")
+    periods = {"past": F.lit(True), "recent": day >= last, "earlier": day < last,
+               "recent_then": (day >= before_last) & (day < last), "earlier_then": day < before_last}
+    # An order counts once in each period it has lines in.
+    orders = dated.groupBy("customer_key", "order_number").agg(
+        F.min("order_date").alias("first"), *[F.bool_or(p).alias(name) for name, p in periods.items()])
+    counts = orders.groupBy("customer_key").agg(
+        F.min("first").alias("first"), *[F.count_if(name).alias(name) for name in periods])
+
+    def rates(recent: str, earlier: str, until: Column) -> list[Column]:
+        years = F.greatest(F.months_between(until, "first") / 12, F.lit(1.0))
+        return [F.lit(1.0), F.col(recent).cast("double"), F.col(earlier) / years]
+
+    then = rates("recent_then", "earlier_then", before_last)
+    weight = 1 / (1 + then[1] + then[2])
+    pairs = [(i, j) for i in range(3) for j in range(3)]
+    sums = counts.filter(F.col("first") < last).agg(
+        *[F.sum(weight * then[i] * then[j]) for i, j in pairs],
+        *[F.sum(weight * x * F.col("recent")) for x in then]).first()
+    if sums[0] is None:
+        factors = [0.0, 1.0, 0.0]
+    else:
+        factors = np.linalg.lstsq(np.reshape(sums[:9], (3, 3)), np.array(sums[9:]), rcond=1e-9)[0]
+    expected = sum(float(f) * x for f, x in zip(factors, rates("recent", "earlier", last)))
+    return counts.select("customer_key", F.col("past").alias("past_orders"),
+                         F.greatest(expected, F.lit(0.0)).alias("expected_orders"))

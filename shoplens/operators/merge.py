@@ -1,14 +1,15 @@
 """Upserts into keyed tables and merges of transaction batches.
 
-Targets are bucketed tables (:mod:`shoplens.sources.buckets`): a merge reads and
-rewrites only the buckets that its rows fall into, and takes effect at once when
-all of them are written.
+Targets are partitioned Parquet folders: a merge reads and rewrites only the
+partitions that its rows fall into, and can be repeated after a stop
+(:mod:`shoplens.sources.partitions`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.functions.expressions import (
     TRANSACTION_DATE_RULES,
@@ -17,10 +18,15 @@ from shoplens.functions.expressions import (
     parse_date_rules,
 )
 from shoplens.operators.cleansing import dedup_keep_lowest
-from shoplens.sources.buckets import read_buckets, replace_buckets, touched_buckets
+from shoplens.sources.partitions import finish_change, read_partitions, replace_partitions
 from shoplens.sources.sinks import exists, save
 
 
+def _buckets_of(rows: DataFrame) -> list[int]:
+    """The partitions that ``rows`` belong to."""
+    return [r.bucket for r in rows.select("bucket").distinct().collect()]
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per non-NULL key; among differing rows the largest wins.
 
@@ -42,14 +48,15 @@ def upsert(spark: SparkSession, source: DataFrame, target: str, key: str,
     are inserted. A missing target starts empty. Rows are spread over ``buckets``
     by a hash of the key; choose the number before the first merge and keep it.
     """
+    finish_change(spark, target)
     incoming = one_row_per_key(source, key)
     placed = incoming.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
-    touched = touched_buckets(placed)
-    old = read_buckets(spark, target, incoming.schema, touched)
+    touched = _buckets_of(placed)
+    old = read_partitions(spark, target, incoming.schema, touched)
     kept = (old.join(incoming.select(key), key, "left_anti")
             .withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))))
-    replace_buckets(kept.unionByName(placed), target, touched)
-    return read_buckets(spark, target, incoming.schema)
+    replace_partitions(kept.unionByName(placed), target)
+    return read_partitions(spark, target, incoming.schema)
 
 
 # ---------------------------------------------------------------------------
@@ -61,6 +68,11 @@ MERGED_SCHEMA = ("transaction_id bigint, customer_id bigint, amount {amount}, "
 LOG_SCHEMA = "batch_id long, amount_sum decimal(38,2), amount_n long"
 
 
+def _merged_schema(batch: DataFrame) -> StructType:
+    amount = batch.schema["amount"].dataType.simpleString()
+    return StructType.fromDDL(MERGED_SCHEMA.format(amount=amount))
+
+
 def batch_log(spark: SparkSession, log: str) -> DataFrame:
     """Per merged batch: its id and the sum and number of its known amounts."""
     if exists(spark, log):
@@ -87,7 +99,8 @@ def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int
     drops that batch's rows, so a retry after a stop adds nothing twice. Returns
     the merged table.
     """
-    amount_type = batch.schema["amount"].dataType.simpleString()
+    finish_change(spark, target)
+    amount_type = batch.schema["amount"].dataType
     history = batch_log(spark, log).filter(F.col("batch_id") < batch_id)
     this = batch.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)")
                      .alias("amount_sum"), F.count("amount").alias("amount_n"))
@@ -100,15 +113,15 @@ def merge_transaction_batch(spark: SparkSession, batch: DataFrame, batch_id: int
                 .withColumnRenamed("transaction_date", "raw_date")
                 .withColumn("transaction_date", date)
                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    schema = spark.createDataFrame([], MERGED_SCHEMA.format(amount=amount_type)).schema
+    schema = _merged_schema(batch)
     incoming = incoming.select(*schema.names)
-    touched = touched_buckets(incoming.select(month.alias("bucket")))
-    current = read_buckets(spark, target, schema, touched).filter(F.col("batch_id") != batch_id)
+    touched = _buckets_of(incoming.select(month.alias("bucket")))
+    current = read_partitions(spark, target, schema, touched).filter(F.col("batch_id") != batch_id)
     survivors = dedup_keep_lowest(current.unionByName(incoming),
                                   ("customer_id", "amount", "raw_date"))
-    replace_buckets(survivors.withColumn("bucket", month), target, touched)
+    replace_partitions(survivors.withColumn("bucket", month), target)
     save(this, f"{log}/batch_id={batch_id}")
-    return read_buckets(spark, target, schema)
+    return read_partitions(spark, target, schema)
 
 
 def merge_new_batches(spark: SparkSession, history: DataFrame, batches: DataFrame,
@@ -128,7 +141,7 @@ def merge_new_batches(spark: SparkSession, history: DataFrame, batches: DataFram
         if batch_id not in done:
             batch = batches.filter(F.col("batch_date") == day).drop("batch_date")
             merge_transaction_batch(spark, batch, batch_id, target, log)
-    return read_buckets(spark, target)
+    return read_partitions(spark, target, _merged_schema(history))
 
 
 def merged_transactions(merged: DataFrame) -> DataFrame:

@@ -274,6 +274,11 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shipping_performance(Tables(spark, data_dir).fact_sales)
 
 
+def expected_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected number of orders of each customer in the coming year."""
+    return customers.expected_customer_orders(Tables(spark, data_dir).fact_sales)
+
+
 def spend_by_tier_at_purchase(spark: SparkSession, data_dir: str, out_dir: str | None = None
                               ) -> DataFrame:
     """Spend per tier and year, by the tier at the time; writes the transactions with it."""

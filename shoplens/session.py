@@ -37,9 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is read from the session (the context's checkpoint directory, or
-    ``spark.checkpoint.dir``). Only when neither is set, as in a local test
-    session, a fresh folder is created and registered. Sessions without a
-    context (Spark Connect) must name ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``). When neither is set, a local session gets a fresh
+    folder; on a cluster, where executors would not share it, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -52,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         configured = tempfile.mkdtemp(prefix="shoplens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -6,6 +6,8 @@ import datetime as dt
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
 from shoplens.operators import benchmarking, cleansing, customers, products
 from shoplens.operators.components import connected_components
 from shoplens.sources.tables import read_table
@@ -111,6 +113,41 @@ def test_forecast_beats_repeating_the_last_month(spark, data_root):
         assert error <= 0.9 * naive
 
 
+ORDERS = "customer_key long, order_number string, order_date date"
+
+
+def test_expected_orders_count_each_order_once(spark):
+    def first(year):
+        return dt.date(year, 1, 1)
+
+    lines = [(1, "a", first(2023)), (1, "a", first(2023)), (1, "b", dt.date(2023, 12, 31)),
+             (1, "late", first(2024)), (2, "late", first(2024)), (None, "c", first(2023)),
+             (3, None, first(2023)), (3, "d", None), (4, "e", first(2023))]
+    got = customers.expected_customer_orders(spark.createDataFrame(lines, ORDERS))
+    assert rows(got) == [(1, 2, 2.0), (4, 1, 1.0)]  # no earlier year: expected to repeat the last
+    older = [(k, f"{k}-{y}-{i}", first(y)) for k in range(5, 9) for y in (2021, 2022, 2023)
+             for i in range(k)]
+    got = customers.expected_customer_orders(spark.createDataFrame(older, ORDERS))
+    assert [(r[0], r[1], round(r[2], 6)) for r in rows(got)] == [(k, 3 * k, k) for k in range(5, 9)]
+    assert customers.expected_customer_orders(spark.createDataFrame([], ORDERS)).count() == 0
+
+
+@pytest.mark.parametrize("year", [2023, 2024])
+def test_expected_orders_beat_repeating_the_last_year(spark, data_root, year):
+    fact = read_table(spark, f"{data_root}/sf0.01", "fact_sales")
+    placed = defaultdict(set)
+    for r in fact.select("customer_key", "order_number", "order_date").collect():
+        if r.order_date and r.order_number:
+            placed[r.customer_key, r.order_date.year].add(r.order_number)
+    got = customers.expected_customer_orders(fact, dt.date(year, 1, 1)).collect()
+    actual = [len(placed[r.customer_key, year]) for r in got]
+    error = sum(abs(r.expected_orders - a) for r, a in zip(got, actual, strict=True))
+    repeated = sum(abs(len(placed[r.customer_key, year - 1]) - a)
+                   for r, a in zip(got, actual, strict=True))
+    assert len(got) > 1000 and error <= 0.9 * repeated
+    assert abs(sum(r.expected_orders for r in got) / sum(actual) - 1) < 0.2
+
+
 def test_peers_are_compared_with_the_anchor_of_their_report(spark):
     distances = [("r1", 0, "Anchor", 1.0, 10.0, 0.0), ("r1", 1, "A", 2.0, 10.0, 1.0),
                  ("r1", 2, "A", 1.0, 14.0, 4.0), ("r1", 3, None, 0.0, 0.0, 10.0),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleansing, merge
-from shoplens.sources.buckets import read_buckets
+from shoplens.sources import partitions
 from shoplens.sources.tables import Tables
 from tests.conftest import rows
 
@@ -84,7 +84,7 @@ def test_stopped_merge_leaves_the_table_as_it_was(spark):
         .otherwise(F.col("name")))
     with pytest.raises(Exception, match="stopped"):
         merge.upsert(spark, failing, target, "customer_id")
-    assert rows(read_buckets(spark, target)) == before
+    assert rows(spark.read.parquet(target).drop("bucket")) == before
     after = merge.upsert(spark, spark.createDataFrame([(1, "x")], schema), target, "customer_id")
     assert rows(after) == [(1, "x"), (2, "b")]
 
@@ -98,11 +98,31 @@ def test_untouched_months_keep_their_files(spark):
                                   f"{folder}/log")
     new = _files(f"{folder}/t") - before
     assert new and all("bucket=202303" in f for f in new)
-    assert before <= set(_used_files(read_buckets(spark, f"{folder}/t")))
+    assert before <= _files(f"{folder}/t")
 
 
-def _used_files(df):
-    return [f.removeprefix("file://") for f in df.inputFiles()]
+def test_merge_stopped_while_replacing_is_finished_by_the_next(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="shoplens-upsert-") + "/customers"
+    schema = "customer_id bigint, name string"
+
+    def upsert(*changes):
+        return merge.upsert(spark, spark.createDataFrame(changes, schema), target, "customer_id")
+
+    upsert((1, "a"), (2, "b"))
+
+    def lose_rows(staged, table):
+        """What a stop between deleting and replacing leaves: partitions without their rows."""
+        for file in _files(table):
+            if staged.filter(F.lit(Path(file).parent.name) == F.concat(
+                    F.lit("bucket="), F.col("bucket").cast("string"))).count():
+                Path(file).unlink()
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitions, "_overwrite", lose_rows)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert((2, "c"), (3, "d"))
+    assert rows(upsert((4, "e"))) == [(1, "a"), (2, "c"), (3, "d"), (4, "e")]
 
 
 def test_daily_batches_are_merged_once_and_equal_full_cleaning(spark, data_root):
