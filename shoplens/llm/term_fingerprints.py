@@ -22,7 +22,6 @@ TASKS_PER_SUM = 64  # tasks whose frequencies are added up first
 LOW, HIGH = 0.001, 0.1  # band of document frequencies, as shares of all documents
 LEXICONS = 32
 LEAST_LEVEL = 5
-NO_TERMS = "0" * (2 + 4 * 2 * LEXICONS)
 
 
 def _distinct_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,31 +80,57 @@ def term_lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high
 
 
 def _lexicon_hashes(owner: np.ndarray, slots: np.ndarray, texts: int) -> list[str]:
-    """A level and 2 x 32 hashes of four hex digits for the terms of each text.
+    """Each text's first level and, from there on, the hashes of its terms per lexicon.
 
     Lexicon k at level n holds the terms whose random number ends, in its last
-    n bits, in k. The level follows the number of terms, so that a lexicon
-    holds about one term of the text. Both that level and the next are hashed:
-    texts of slightly different size still share one.
+    n bits, in k. The first level follows the number of terms, so that a lexicon
+    holds about one term of the text. Every further level halves the lexicons,
+    and the last is the one before all are empty. Two texts of any size can thus
+    be compared at the first level of the larger one. A level is written as 8 hex
+    digits that mark the lexicons with terms, then 4 for each of them.
     """
     numbers = mix(slots.astype(np.uint64) + np.uint64(1))
     terms = np.bincount(owner, minlength=texts)
     levels = np.maximum(LEAST_LEVEL, np.ceil(np.log2(np.maximum(terms, 1)))).astype(np.int64)
-    cells = np.zeros((texts, 2 * LEXICONS), np.uint64)
-    for step in (0, 1):
+    out = [[f"{level:02x}"] for level in levels.tolist()]
+    for step in range(64 - int(levels.max(initial=0))):
         ends = numbers & ((np.uint64(1) << (levels[owner] + step).astype(np.uint64))
                           - np.uint64(1))
         used = ends < LEXICONS
-        np.add.at(cells, (owner[used], ends[used].astype(np.int64) + step * LEXICONS),
-                  mix(numbers[used]))
-    hashes = np.where(cells > 0, cells % np.uint64(65535) + np.uint64(1), 0).astype(">u2")
-    return [f"{level:02x}{row.tobytes().hex()}" for level, row in zip(levels.tolist(), hashes)]
+        owner, numbers, ends = owner[used], numbers[used], ends[used]  # later lexicons are parts
+        if not len(owner):
+            break
+        rows, row = np.unique(owner, return_inverse=True)
+        cells = np.zeros((len(rows), LEXICONS), np.uint64)
+        np.add.at(cells, (row, ends.astype(np.int64)), mix(numbers))
+        filled = cells > 0
+        marks = np.packbits(filled, axis=1)
+        hashes = (cells[filled] % np.uint64(65536)).astype(">u2")
+        stops = np.cumsum(filled.sum(axis=1))
+        for i, mark, start, stop in zip(rows.tolist(), marks, [0, *stops[:-1]], stops):
+            # A text without terms at one level has none at the next.
+            out[i].append(mark.tobytes().hex() + hashes[start:stop].tobytes().hex())
+    return ["".join(parts) for parts in out]
+
+
+def _at_level(hashes: str, level: int) -> np.ndarray:
+    """One number per lexicon of a level: its hash, or -1 if it holds no term."""
+    cells = np.full(LEXICONS, -1)
+    place = 2
+    for _ in range(level - int(hashes[:2], 16)):
+        place += 8 + 4 * int(hashes[place:place + 8] or "0", 16).bit_count()
+    mark = bytes.fromhex(hashes[place:place + 8])
+    if mark:
+        filled = np.unpackbits(np.frombuffer(mark, np.uint8)).astype(bool)
+        start = place + 8
+        cells[filled] = np.frombuffer(bytes.fromhex(hashes[start:start + 4 * filled.sum()]), ">u2")
+    return cells
 
 
 def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
     """Fingerprints of some texts: hashes of their terms in the lexicon, then of all terms.
 
-    A text with hardly any term in the lexicon has zeros in the first part. It
+    Of a text with hardly any term in the lexicon the first part is left out. It
     can only be compared by all terms, and so can any other text with it.
     """
     owner, slots = _distinct_terms(texts)
@@ -113,7 +138,7 @@ def fingerprint_texts(texts: list[str], lexicon: np.ndarray) -> list[str]:
     few = 8 * np.bincount(owner[inside], minlength=len(texts)) < np.bincount(
         owner, minlength=len(texts))
     chosen = _lexicon_hashes(owner[inside], slots[inside], len(texts))
-    return [(NO_TERMS if f else c) + a
+    return [("" if f else c) + "." + a
             for f, c, a in zip(few, chosen, _lexicon_hashes(owner, slots, len(texts)))]
 
 
@@ -138,20 +163,17 @@ def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, columns: dict[str, st
 def likeness_of(a: str, b: str) -> float:
     """Share of equal hashes among the lexicons that hold a term of either text.
 
-    All terms count if either text has too few informative ones.
+    All terms count if either text has too few informative ones. The likeness of a
+    text to ever longer ones that contain it falls with their size, but for a rise
+    of a few hundredths where the longer one passes a power of two terms.
     """
     if a == b:
         return 1.0
-    size = len(NO_TERMS)
-    part = slice(size, None) if NO_TERMS in (a[:size], b[:size]) else slice(size)
-    a, b = a[part], b[part]
-    gap = int(b[:2], 16) - int(a[:2], 16)
-    if abs(gap) > 1:
-        return 0.0
-    x, y = (np.frombuffer(bytes.fromhex(s[2:]), ">u2") for s in (a, b))
-    if gap:
-        x, y = (x[LEXICONS:], y[:LEXICONS]) if gap > 0 else (x[:LEXICONS], y[LEXICONS:])
-    used = (x > 0) | (y > 0)
+    (chosen_a, all_a), (chosen_b, all_b) = a.split("."), b.split(".")
+    a, b = (chosen_a, chosen_b) if chosen_a and chosen_b else (all_a, all_b)
+    level = max(int(a[:2], 16), int(b[:2], 16))
+    x, y = _at_level(a, level), _at_level(b, level)
+    used = (x >= 0) | (y >= 0)
     return float((x == y)[used].mean()) if used.any() else 0.0
 
 

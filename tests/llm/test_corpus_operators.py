@@ -209,6 +209,19 @@ def test_fingerprints_of_edited_copies_of_a_very_common_text(spark):
     assert term_fingerprints.likeness_of(common, other) < 0.2
 
 
+def test_likeness_falls_as_a_text_outgrows_the_other():
+    everything = np.ones(1 << term_fingerprints.SLOT_BITS, bool)
+    sizes = [64, 80, 96, 128, 192, 256, 512, 129]
+    means = np.zeros(len(sizes))
+    for seed in range(60):
+        terms = [f"t{seed}x{i}" for i in range(512)]
+        first, *others = term_fingerprints.fingerprint_texts(
+            [" ".join(terms[:size]) for size in [64, *sizes]], everything)
+        means += [term_fingerprints.likeness_of(first, o) / 60 for o in others]
+    assert means[0] > 0.999 and (np.diff(means[:-1]) < -0.05).all() and means[-2] > 0.05
+    assert abs(means[-1] - means[3]) < 0.1  # 128 and 129 terms start at different levels
+
+
 def strict_by_patterns(text: str) -> list[tuple[int, int, int]]:
     def digits(s):
         return re.sub("[^0-9]", "", s)
