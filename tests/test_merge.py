@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from decimal import Decimal as Dec
 from pathlib import Path
@@ -137,3 +138,21 @@ def test_daily_batches_are_merged_once_and_equal_full_cleaning(spark, data_root)
     written = _files(f"{folder}/t")
     merge.merge_new_batches(spark, history, days, f"{folder}/t", f"{folder}/log")
     assert _files(f"{folder}/t") == written
+
+
+def test_waiting_days_are_merged_in_one_rewrite_as_if_one_by_one(spark, monkeypatch):
+    batch_c = [(3, 2, "2023/02/01", None, "open"), (16, 4, "2023-02-01", Dec("90.00"), "open")]
+    want, _ = _merge(spark, [BATCH_A, BATCH_B, batch_c])
+    days = [(dt.date(2023, 3, d), *row) for d, b in ((1, BATCH_B), (2, batch_c)) for row in b]
+    rewrites = []
+    replace = merge.replace_partitions
+    monkeypatch.setattr(merge, "replace_partitions",
+                        lambda df, table: (rewrites.append(table), replace(df, table)))
+    folder = tempfile.mkdtemp(prefix="shoplens-merge-")
+    got = merge.merge_new_batches(spark, spark.createDataFrame(BATCH_A, RAW),
+                                  spark.createDataFrame(days, f"batch_date date, {RAW}"),
+                                  f"{folder}/t", f"{folder}/log")
+    assert rows(merge.merged_transactions(got)) == rows(want)
+    assert len(rewrites) == 2
+    logged = merge.batch_log(spark, f"{folder}/log")
+    assert rows(logged, ["batch_id", "amount_n"]) == [(0, 3), (20230301, 2), (20230302, 1)]
