@@ -18,6 +18,8 @@ after aggregation, to one row per period or category.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -382,24 +384,33 @@ def sales_subtotals(sales: DataFrame, products: DataFrame, customers: DataFrame)
     """Sales by category, country and order year with every subtotal and the grand total.
 
     ``level`` names the columns that a row is grouped by (``all`` for none), which
-    tells a subtotal from a group whose value is NULL. Lines are added up per
-    product, customer and year before the dimensions are joined, and per customer
-    before the eight levels are formed.
+    tells a subtotal from a group whose value is NULL. Lines are added up per customer,
+    category and year, and a customer's sums are gathered once: the eight levels are
+    formed within each customer, so only one row per group and task is left to add up.
     """
-    lines = sales.groupBy("product_key", "customer_key", F.year("order_date").alias("order_year")).agg(
-        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
-    placed = (lines.join(products.select("product_key", "category"), "product_key", "left")
-              .join(customers.select("customer_key", "country"), "customer_key", "left")
-              .groupBy("category", "country", "order_year", "customer_key")
-              .agg(F.sum("s").alias("s"), F.sum("q").alias("q")))
     names = ("category", "country", "order_year")
-    level = F.concat_ws(",", *[F.when(F.grouping(n) == 0, n) for n in names])
-    cube = placed.cube(*names).agg(
-        level.alias("level"), F.sum("s").cast("long").alias("total_sales"),
-        F.count_distinct("customer_key").alias("total_customers"),
+    levels = [chosen for n in range(len(names), -1, -1) for chosen in combinations(names, n)]
+    placed = (sales.join(products.select("product_key", "category"), "product_key", "left")
+              .groupBy("customer_key", "category", F.year("order_date").alias("order_year"))
+              .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
+              .repartition("customer_key")
+              .join(customers.select("customer_key", "country"), "customer_key", "left"))
+    types = dict(placed.dtypes)
+    groups = F.array(*[F.struct(
+        F.lit(i).alias("_level"),
+        *[(F.col(n) if n in chosen else F.lit(None).cast(types[n])).alias(n) for n in names])
+        for i, chosen in enumerate(levels)])
+    per_customer = (placed.select("customer_key", "s", "q", F.explode(groups).alias("g"))
+                    .select("customer_key", "s", "q", "g.*")
+                    .groupBy("customer_key", "_level", *names)
+                    .agg(F.sum("s").alias("s"), F.sum("q").alias("q")))
+    totals = per_customer.groupBy("_level", *names).agg(
+        F.sum("s").cast("long").alias("total_sales"),
+        F.count("customer_key").alias("total_customers"),
         F.sum("q").cast("long").alias("total_quantity"))
-    return cube.select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"),
-                       *names, "total_sales", "total_customers", "total_quantity")
+    level = F.array(*[F.lit(",".join(chosen) or "all") for chosen in levels])[F.col("_level")]
+    return totals.select(level.alias("level"), *names, "total_sales", "total_customers",
+                         "total_quantity")
 
 
 def orders_under_way(sales: DataFrame) -> DataFrame:

@@ -216,3 +216,25 @@ def test_rank_error_of_spend_quantiles(spark):
     assert [r["quantile"] for r in found] == list(S.DECILES)
     for r in found:
         assert abs(r["spend"] - r["quantile"] * n) <= n / accuracy + 1
+
+
+def test_subtotals_gather_customers_before_forming_levels(spark):
+    sales = spark.createDataFrame(
+        [(1, 1, dt.date(2023, 1, 1), 10, 1), (1, 1, dt.date(2024, 1, 1), 5, None),
+         (2, 1, dt.date(2023, 1, 1), 7, 2), (2, None, None, 3, 1)],
+        "product_key bigint, customer_key bigint, order_date date, sales_amount int, quantity int")
+    products = spark.createDataFrame([(1, "A"), (2, None)], "product_key bigint, category string")
+    customers = spark.createDataFrame([(1, "X"), (1, "Y")], "customer_key bigint, country string")
+    got = S.sales_subtotals(sales, products, customers)
+    by_level = {}
+    for r in got.collect():
+        by_level.setdefault(r.level, {})[(r.category, r.country, r.order_year)] = (
+            r.total_sales, r.total_customers, r.total_quantity)
+    assert by_level["all"] == {(None, None, None): (47, 1, 7)}
+    assert by_level["category"] == {("A", None, None): (30, 1, 2), (None, None, None): (17, 1, 5)}
+    assert by_level["country"] == {(None, "X", None): (22, 1, 3), (None, "Y", None): (22, 1, 3),
+                                   (None, None, None): (3, 0, 1)}
+    assert len(by_level) == 8
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("Generate explode")[0]
+    assert above != plan and "hashpartitioning(customer_key" not in above
