@@ -141,6 +141,13 @@ def test_period_over_period_and_moving_average(txns):
         assert mov[tid] == Dec(avg), tid
 
 
+@pytest.mark.parametrize("analysis", [T.period_over_period, T.moving_average])
+def test_tables_to_be_stored_are_not_sorted(txns, analysis):
+    stored = analysis(txns, ordered=False)
+    assert rows(stored) == rows(analysis(txns))
+    assert "rangepartitioning" not in stored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tier_spend_rank(customers_raw, txns):
     customers = C.clean_customers(customers_raw)
     out = T.tier_spend_rank(customers, txns)
