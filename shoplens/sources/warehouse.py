@@ -9,10 +9,9 @@ on the first row that does not parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplens.sources.sinks import exists
+from shoplens.sources.sinks import counted, exists, row_count
 
 # Column order and types of the three warehouse tables.
 DIM_CUSTOMERS_DDL = (
@@ -105,17 +104,13 @@ def warehouse_build(spark: SparkSession, exports: dict[str, str], db: str = "gol
     """Recreate ``db`` and load each table from its CSV export.
 
     ``exports`` maps table name to a CSV file or folder. Returns one row
-    per table with its row count after the load.
+    per table with the number of rows loaded.
     """
     reset_warehouse(spark, db, location)
     create_star_schema(spark, db)
     counts = []
     for name, ddl in STAR_SCHEMA.items():
-        reload_table(load_csv(spark, exports[name], ddl), f"`{db}`.`{name}`")
-        counts.append(spark.table(f"`{db}`.`{name}`")
-                      .select(F.lit(name).alias("table_name"),
-                              F.count(F.lit(1)).alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        rows, loaded = counted(load_csv(spark, exports[name], ddl))
+        reload_table(rows, f"`{db}`.`{name}`")
+        counts.append((name, row_count(loaded)))
+    return spark.createDataFrame(counts, "table_name string not null, row_count bigint not null")

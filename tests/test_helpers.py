@@ -7,7 +7,7 @@ import tempfile
 
 from shoplens.operators import benchmarking as B
 from shoplens.operators import cleansing as C
-from shoplens.sources.sinks import save
+from shoplens.sources.sinks import counted, row_count, save
 from shoplens.sources.tables import scan_table
 
 D = dt.date
@@ -31,6 +31,16 @@ def test_scan_table_reads_a_written_folder(spark):
     assert [tuple(r) for r in scan_table(spark, target).collect()] == [(1, "a")]
 
 
+def test_rows_are_counted_while_they_are_written(spark):
+    some = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "k int, v string")
+    none = some.filter("k > 1")
+    grouped = some.join(none, "k").groupBy("k").count()
+    for df, want in ((some, 3), (none, 0), (some.limit(0), 0), (grouped, 0)):
+        rows, written = counted(df)
+        save(rows, tempfile.mkdtemp(prefix="shoplens-counted-") + "/t")
+        assert row_count(written) == want
+
+
 def test_date_rules(spark):
     df = spark.createDataFrame([("03-04-2023",), ("2023-4-3",), ("2023/04/03",), (" 2023-04-03 ",),
                                 ("23-4-3",), ("2023-13-01",), ("TBD",), ("",), (None,)],

@@ -76,7 +76,9 @@ def test_warehouse_load_round_trip_and_failfast(spark):
     exports = {"dim_customers": f"{root}/c", "dim_products": f"{root}/p",
                "fact_sales": f"{root}/f"}
     for _ in range(2):
-        counts = dict(warehouse.warehouse_build(spark, exports, db, f"{root}/db").collect())
+        loaded = warehouse.warehouse_build(spark, exports, db, f"{root}/db")
+        assert loaded.inputFiles() == []  # the loaded tables are not read again to be counted
+        counts = dict(loaded.collect())
         assert counts == {"dim_customers": 2, "dim_products": 1, "fact_sales": 2}
     names = sorted(r.first_name for r in spark.table(f"{db}.dim_customers").collect())
     assert names == ["Ann, Jr.", 'Say "hi"']
