moving_average_3: clean and average transactions after one shuffle

Symptom: moving_average_3 moved every transaction four times: twice to find repeats, once to line up each customer's rows and once to sort the result.
Evidence: Over the 0.02 GB tables it wrote 222 MB of shuffle data and read 294 MB, and the sort ran the window step twice to find its ranges.
Fix: Rows are shuffled once, by ranges of customers. Repeats, averages and the final order all come from that. Customers with very many rows are still split over tasks; only their repeats are removed beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 990 -> 770 s, shuffle 2.35 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.37 GB, longest task 20 -> 32 s, peak JVM execution memory of a task 503 -> 571 MB; at 6 GB of input CPU 4298 -> 2938 s, shuffle 14.24 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 8.23 GB, longest task 16 -> 33 s, peak JVM execution memory of a task 671 -> 639 MB; with hot keys, at 1 GB of input CPU 1041 -> 879 s, shuffle 2.37 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.33 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 503 -> 639 MB.

@@ -17,7 +17,10 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import (
@@ -27,6 +30,7 @@ from shoplens.functions.expressions import (
     mean_half_up,
     parse_date_rules,
 )
+from shoplens.operators.sequences import SEGMENT, in_hot_key, in_segments
 
 CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone",
                     "signup_date", "tier")
@@ -118,16 +122,36 @@ def dedup_keep_lowest(df: DataFrame, keys=DEDUP_KEYS, id_col: str = "transaction
     survive. Unlike ``dropDuplicates`` this keeps exact repeats of the
     lowest id.
     """
-    not_null = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        not_null = cond if not_null is None else not_null & cond
-    lowest = (df.filter(not_null).groupBy(*keys)
+    lowest = (df.filter(_all_known(keys)).groupBy(*keys)
               .agg(F.min(id_col).alias("_lowest_id")))
-    joined = df.join(lowest, list(keys), "left")
-    keep = (F.col(id_col).isNull() | F.col("_lowest_id").isNull()
-            | (F.col(id_col) <= F.col("_lowest_id")))
-    return joined.filter(keep).select(*df.columns)
+    return _up_to_lowest(df.join(lowest, list(keys), "left"), id_col).select(*df.columns)
+
+
+def _all_known(keys) -> Column:
+    return reduce(and_, [F.col(k).isNotNull() for k in keys])
+
+
+def _up_to_lowest(df: DataFrame, id_col: str) -> DataFrame:
+    return df.filter(F.col(id_col).isNull() | F.col("_lowest_id").isNull()
+                     | (F.col(id_col) <= F.col("_lowest_id")))
+
+
+def dedup_in_segments(rows: DataFrame, keys=DEDUP_KEYS, id_col: str = "transaction_id",
+                      ordered: bool = False) -> DataFrame:
+    """:func:`dedup_keep_lowest` for ``rows`` from :func:`in_segments`, shuffled once.
+
+    Equal rows of an ordinary customer share its segment, so the lowest id is
+    found there, and windows over segments can follow without another shuffle.
+    Equal rows of a hot customer may lie in several segments; its repeats are
+    deleted before, by the grouped minimum. ``ordered`` shuffles by ranges of
+    segments, so that a result in the order of segments needs no shuffle either.
+    """
+    once = rows.filter(~in_hot_key()).unionByName(
+        dedup_keep_lowest(rows.filter(in_hot_key()), keys, id_col))
+    dealt = once.repartitionByRange(SEGMENT) if ordered else once.repartition(SEGMENT)
+    lowest = F.min(id_col).over(Window.partitionBy(SEGMENT, *keys))
+    marked = dealt.withColumn("_lowest_id", F.when(_all_known(keys), lowest))
+    return _up_to_lowest(marked, id_col).select(*rows.columns)
 
 
 def replace_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -136,17 +160,25 @@ def replace_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.withColumn(tmp, expr).drop(name).withColumnRenamed(tmp, name)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, hot: DataFrame | None = None, ordered: bool = False
+                       ) -> DataFrame:
     """Status case, mean imputation, deletion of repeats, date parsing.
 
     Repeats are matched on customer, amount and the raw, untrimmed date
     text; the parsed date replaces the text and comes last. A date written
     ``dd-dd-dddd`` is month first here.
+
+    With ``hot``, the result of ``hot_customers`` on ``raw``, rows also get their
+    segment and are already shuffled by it, as the per-customer analyses need
+    them; ``ordered`` is for those whose result is in the order of customers.
     """
-    out = dedup_keep_lowest(fix_status_and_impute(raw))
-    out = replace_column(out, "transaction_date",
-                         parse_date_rules(F.col("transaction_date"), TRANSACTION_DATE_RULES))
-    return out.select(*TRANSACTION_COLUMNS)
+    date = parse_date_rules(F.col("transaction_date"), TRANSACTION_DATE_RULES)
+    out = fix_status_and_impute(raw)
+    if hot is None:
+        out = replace_column(dedup_keep_lowest(out), "transaction_date", date)
+        return out.select(*TRANSACTION_COLUMNS)
+    out = dedup_in_segments(in_segments(out, "customer_id", hot, date), ordered=ordered)
+    return replace_column(out, "transaction_date", date).select(*TRANSACTION_COLUMNS, SEGMENT)
 
 
 def clean_transactions_without_imputation(raw: DataFrame) -> DataFrame:

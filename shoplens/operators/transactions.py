@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import mean_half_up
-from shoplens.operators.sequences import (NEXT, hot_keys, in_segments, previous,
+from shoplens.operators.sequences import (NEXT, SEGMENT, hot_keys, in_segments, previous,
                                           with_neighbours)
 
 # A customer with at least this many transactions has its sequence split
@@ -59,6 +59,8 @@ def hot_customers(raw: DataFrame, hot_rows: int | None = None) -> DataFrame:
 
 
 def _sequences(txns: DataFrame, hot: DataFrame | None) -> DataFrame:
+    if SEGMENT in txns.columns:  # cleaned in segments
+        return txns
     return in_segments(txns, "customer_id", hot_customers(txns) if hot is None else hot)
 
 
@@ -89,8 +91,13 @@ def activity_status(gaps: DataFrame, max_gap_days: int = 30) -> DataFrame:
 
 
 def by_customer(df: DataFrame) -> DataFrame:
-    """Rows in the order of customers and, within one, of its sequence."""
-    return df.orderBy(F.col("customer_id").asc_nulls_first(), *row_order(df))
+    """Rows in the order of customers and, within one, of its sequence.
+
+    The segments of a customer follow each other in that order, so rows that
+    have a segment are sorted by it, which needs no shuffle if they lie so already.
+    """
+    first = SEGMENT if SEGMENT in df.columns else "customer_id"
+    return df.orderBy(F.col(first).asc_nulls_first(), *row_order(df)).drop(SEGMENT)
 
 
 def period_over_period(txns: DataFrame, hot: DataFrame | None = None,
@@ -116,13 +123,18 @@ def moving_average(txns: DataFrame, n: int = 3, scale: int = 2, name: str = "mov
     """
     amount_type = txns.schema["amount"].dataType
     out_type = f"decimal({getattr(amount_type, 'precision', 12) + 4},{scale})"
-    rows = with_neighbours(_sequences(txns, hot), row_order(txns), ["amount"], before=n - 1)
+    in_order = ordered and SEGMENT in txns.columns
+    # Rows that only differ in status have the same place in every frame, so it is not read.
+    order = row_order(txns.drop("complete_status"))
+    rows = with_neighbours(_sequences(txns, hot), order, ["amount"], before=n - 1,
+                           ordered=in_order)
     frame = [F.col("amount"), *[F.col(f"{previous(i)}.amount") for i in range(1, n)]]
     total = F.aggregate(F.array(*[F.coalesce(a, F.lit(0)).cast("decimal(38,2)") for a in frame]),
                         F.lit(0).cast("decimal(38,2)"), lambda acc, x: acc + x)
     count = sum((a.isNotNull().cast("int") for a in frame), F.lit(0))
     out = rows.select("transaction_id", "customer_id", "transaction_date", "amount",
-                      mean_half_up(total, count, scale).cast(out_type).alias(name))
+                      mean_half_up(total, count, scale).cast(out_type).alias(name),
+                      *([SEGMENT] if in_order else []))
     return by_customer(out) if ordered else out
 
 

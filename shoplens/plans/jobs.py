@@ -157,6 +157,12 @@ def _hot(spark, data_dir) -> DataFrame:
     return transactions.hot_customers(Tables(spark, data_dir).transactions_raw)
 
 
+def _txns_in_segments(spark, data_dir, ordered=False) -> DataFrame:
+    """Cleaned transactions, shuffled once for the cleaning and the analysis that follows."""
+    return cleansing.clean_transactions(Tables(spark, data_dir).transactions_raw,
+                                        _hot(spark, data_dir), ordered)
+
+
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between each customer's consecutive cleaned transactions."""
     return transactions.transaction_gaps(_clean_txns(spark, data_dir),
@@ -182,8 +188,7 @@ def period_over_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-transaction moving average of amount per customer."""
-    return transactions.moving_average(_clean_txns(spark, data_dir), 3,
-                                       hot=_hot(spark, data_dir))
+    return transactions.moving_average(_txns_in_segments(spark, data_dir, ordered=True), 3)
 
 
 def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
