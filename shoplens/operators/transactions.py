customer_activity_profile: take spend and gaps from the same cleaned rows

Symptom: customer_activity_profile cleaned the transactions twice, once for the spend and once for the gaps, and shuffled them each time.
Evidence: Over the 0.03 GB tables it wrote 255 MB of shuffle data and read 292 MB, and read 10,821,251 rows.
Fix: Both parts start from transactions that are shuffled once by customer. Gaps are ordered by date alone, as rows of one date give the same gaps in any order, so both parts need the same columns and share the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 623 s, shuffle 2.75 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 546 MB; at 6 GB of input CPU 3294 -> 2375 s, shuffle 16.92 -> 6.38 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.56 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 839 MB; with hot keys, at 1 GB of input CPU 888 -> 731 s, shuffle 2.72 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 546 MB.

@@ -72,7 +72,9 @@ def transaction_gaps(txns: DataFrame, hot: DataFrame | None = None) -> DataFrame
     :func:`hot_customers` on the raw feed, here and below.
     """
     known = txns.filter(F.col("customer_id").isNotNull())
-    rows = with_neighbours(_sequences(known, hot), row_order(known), ["transaction_date"])
+    # Rows of one date give the same gaps in any order, so only the date is read.
+    order = row_order(known.select("transaction_date"))
+    rows = with_neighbours(_sequences(known, hot), order, ["transaction_date"])
     return (rows.filter(F.col(NEXT).isNotNull())
             .select("customer_id", F.col("transaction_date").alias("current_txn"),
                     F.col(f"{NEXT}.transaction_date").alias("next_txn"))

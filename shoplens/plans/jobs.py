@@ -193,10 +193,9 @@ def moving_average_3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned customer: transactions, spend, dates and gaps."""
-    txns = _clean_txns(spark, data_dir)
+    txns = _txns_in_segments(spark, data_dir)
     return transactions.customer_activity_profile(
-        _clean_customers(spark, data_dir), txns,
-        transactions.transaction_gaps(txns, hot=_hot(spark, data_dir)))
+        _clean_customers(spark, data_dir), txns, transactions.transaction_gaps(txns))
 
 
 def irregular_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,9 @@ def test_analyses_equal_those_of_plain_cleaning(spark, folder, hot_rows):
 
 def test_moving_average_shuffles_rows_once(spark, folder):
     assert shuffles(jobs.moving_average_3(spark, folder)) == [("rangepartitioning", "_segment")]
+
+
+def test_activity_profile_shuffles_transactions_once(spark, folder):
+    """Spend and gaps of a customer come from the same shuffled rows."""
+    found = shuffles(jobs.customer_activity_profile(spark, folder))
+    assert [by for by in found if by[1] != "customer_id"] == [("hashpartitioning", "_segment")]
